@@ -124,7 +124,8 @@ def _rank_within(totals: DataFrame, value: str, top: int) -> DataFrame:
     ranks = per_value.withColumn(
         "rank", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")
     ).filter(F.col("rank") <= top)
-    return totals.join(broadcast_if_small(ranks.select(value, "rank")), value, "inner")
+    # Distinct values get distinct ranks, so at most `top` rows survive: a proven bound.
+    return totals.join(F.broadcast(ranks.select(value, "rank")), value, "inner")
 
 
 def violation_type_breakdown(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
