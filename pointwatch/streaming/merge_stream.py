@@ -1,0 +1,216 @@
+"""Keep the merged table and per-subject trailing totals current as feed rows stream in.
+
+Each micro-batch is handled in `foreachBatch`:
+
+1. conform the rows; rejected rows go to the quarantine, one folder per epoch;
+2. pick the winning version per id among the stored version and the new ones
+   (only ids present in the batch are re-decided);
+3. turn each re-decided id into count and weight deltas for the subject of its
+   old and of its new version (a correction that moves a date or plate moves
+   the count), and add them to the stored totals;
+4. report subjects whose total rose from below the threshold to at or above it.
+
+Every epoch's outputs are written under `epoch=<n>` and a commit marker is
+written last.  A replayed epoch that is already committed is skipped, so a
+restart never double counts, and the newest committed epoch is the current
+state.  Each epoch rewrites the merged table it updates (copy-on-write); on a
+table format with MERGE support the same steps map onto one MERGE statement.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pointwatch.functions.dates import in_window
+from pointwatch.operators.conform import accepted, rejected
+from pointwatch.operators.merge import latest_versions
+from pointwatch.operators.trailing import weight
+from pointwatch.rules import Rule
+
+COMMIT = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class StreamSpec:
+    """How one feed is conformed, merged and totalled."""
+
+    conform: Callable[[DataFrame], DataFrame]
+    key: str
+    columns: list[str]
+    rule: Rule | None = None
+    as_of: str | None = None
+    scorer: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_epochs(spark: SparkSession, root: str) -> list[int]:
+    fs, hroot = _fs(spark, f"{root}/state")
+    if not fs.exists(hroot):
+        return []
+    out = []
+    for st in fs.listStatus(hroot):
+        name = st.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(_fs(spark, f"{root}/state/{name}/{COMMIT}")[1]):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _epoch_dir(root: str, epoch: int) -> str:
+    return f"{root}/state/epoch={epoch:09d}"
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    done = committed_epochs(spark, root)
+    return spark.read.parquet(f"{_epoch_dir(root, done[-1])}/{name}") if done else None
+
+
+def _contributions(versions: DataFrame, spec: StreamSpec, sign: int) -> DataFrame:
+    rule = spec.rule
+    scored = spec.scorer(versions) if spec.scorer else versions
+    inside = scored.filter(in_window(rule.date_col, spec.as_of, rule.months))
+    return inside.select(
+        *rule.keys,
+        F.lit(sign).cast("long").alias("d_records"),
+        (weight(rule) * sign).alias("d_total"),
+    )
+
+
+def apply_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int, spec: StreamSpec) -> None:
+    """Apply one micro-batch (idempotent per epoch)."""
+    done = committed_epochs(spark, root)
+    if epoch in done or (done and epoch < done[-1]):
+        return
+    out = _epoch_dir(root, epoch)
+    conformed = spec.conform(batch)
+    rejected(conformed).write.mode("overwrite").parquet(f"{root}/quarantine/epoch={epoch:09d}")
+    incoming = latest_versions(accepted(conformed), spec.key, spec.columns)
+    stored = current_table(spark, root, "merged")
+    if stored is None:
+        stored = spark.createDataFrame([], incoming.schema)
+    ids = incoming.select(spec.key)
+    old = stored.join(ids, spec.key, "left_semi").select(*spec.columns)
+    decided = latest_versions(old.unionByName(incoming.select(*spec.columns)), spec.key, spec.columns)
+    merged = stored.join(ids, spec.key, "left_anti").select(*spec.columns).unionByName(decided)
+    merged.write.mode("overwrite").parquet(f"{out}/merged")
+
+    if spec.rule is not None:
+        rule = spec.rule
+        deltas = (
+            _contributions(old, spec, -1)
+            .unionByName(_contributions(decided, spec, 1))
+            .groupBy(*rule.keys)
+            .agg(F.sum("d_records").alias("d_records"), F.sum("d_total").alias("d_total"))
+        )
+        totals = current_table(spark, root, "totals")
+        if totals is None:
+            totals = spark.createDataFrame([], f"{', '.join(k + ' string' for k in rule.keys)}, records bigint, total bigint")
+        joined = totals.join(deltas, list(rule.keys), "full")
+        new_totals = joined.select(
+            *rule.keys,
+            (F.coalesce("records", F.lit(0)) + F.coalesce("d_records", F.lit(0))).alias("records"),
+            (F.coalesce("total", F.lit(0)) + F.coalesce("d_total", F.lit(0))).alias("total"),
+        ).filter(F.col("records") > 0)
+        new_totals.write.mode("overwrite").parquet(f"{out}/totals")
+        before = joined.filter(F.col("d_records").isNotNull()).select(
+            *rule.keys, F.coalesce("total", F.lit(0)).alias("before")
+        )
+        after = spark.read.parquet(f"{out}/totals")
+        alerts = before.join(after, list(rule.keys), "left").filter(
+            (F.col("before") < rule.threshold) & (F.coalesce("total", F.lit(0)) >= rule.threshold)
+        ).select(*rule.keys, "total", F.lit(epoch).alias("epoch"), F.current_timestamp().alias("alerted_at"))
+        alerts.write.mode("overwrite").parquet(f"{out}/alerts")
+    write_marker(spark, f"{out}/{COMMIT}")
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def run_merge_stream(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    schema,
+    spec: StreamSpec,
+    fmt: str = "parquet",
+    max_files_per_trigger: int = 1,
+) -> None:
+    """Drain what has arrived in `landing`, applying it micro-batch by micro-batch, then stop."""
+    stream = (
+        spark.readStream.schema(schema)
+        .format(fmt)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing)
+    )
+    query = (
+        stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(spark, root, df, epoch, spec))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_alerts(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
+    epochs = committed_epochs(spark, root)
+    paths = [f"{_epoch_dir(root, e)}/alerts" for e in epochs]
+    schema = f"{', '.join(k + ' string' for k in rule.keys)}, total bigint, epoch bigint, alerted_at timestamp"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def stream_reject_counts(
+    spark: SparkSession,
+    feeds: list[tuple[str, object, Callable[[DataFrame], DataFrame]]],
+    out_table: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+) -> None:
+    """Running rejected-row counts per delivered file and reason over several feed streams.
+
+    `feeds` holds (landing folder, schema, conform function).  The counts are a
+    stateful streaming aggregation; each trigger writes the complete current
+    counts.
+    """
+    streams = []
+    for landing, schema, conform in feeds:
+        s = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", 1).load(landing)
+        streams.append(conform(s).filter(F.col("reject_reason").isNotNull()).select("source_file", "reject_reason"))
+    both = streams[0]
+    for s in streams[1:]:
+        both = both.unionByName(s)
+    counts = both.groupBy("source_file", "reject_reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+    def publish(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{out_table}/epoch={epoch:09d}")
+        write_marker(spark, f"{out_table}/epoch={epoch:09d}/{COMMIT}")
+
+    query = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_latest_counts(spark: SparkSession, out_table: str) -> DataFrame:
+    fs, hroot = _fs(spark, out_table)
+    best = None
+    for st in fs.listStatus(hroot):
+        name = st.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(_fs(spark, f"{out_table}/{name}/{COMMIT}")[1]):
+            best = name if best is None or name > best else best
+    return spark.read.parquet(f"{out_table}/{best}")
