@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +21,7 @@ from pointwatch.functions.dates import as_date, in_window, leaves_window_on
 from pointwatch.operators import timeline
 from pointwatch.plans.feeds import scored_violations
 from pointwatch.rules import DRIVER_RULE
+from pointwatch.session import job_dir
 
 FEATURES = [
     "points",
@@ -71,8 +72,15 @@ def _shift(date_text: str, months: int) -> str:
     return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1])).isoformat()
 
 
-def score_risk(scored: DataFrame, score_date: str, horizon_months: int = 3) -> DataFrame:
-    """license_id, risk for the population at `score_date`."""
+def score_risk(
+    scored: DataFrame, score_date: str, model_dir: str, horizon_months: int = 3
+) -> DataFrame:
+    """license_id, risk for the population at `score_date`.
+
+    The fitted pipeline is saved to `model_dir` and reloaded before scoring, so
+    the model that produced the scores is kept with the run (and the in-memory
+    training summary, which is not needed for scoring, is dropped).
+    """
     usable = scored.filter(F.col("violation_date") <= as_date(score_date))
     train_date = _shift(score_date, -horizon_months)
     label_start = (dt.date.fromisoformat(train_date) + dt.timedelta(days=1)).isoformat()
@@ -86,6 +94,8 @@ def score_risk(scored: DataFrame, score_date: str, horizon_months: int = 3) -> D
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     ).fit(train)
+    model.write().overwrite().save(model_dir)
+    model = PipelineModel.load(model_dir)
     current = snapshot_features(usable, score_date, horizon_months)
     scored_now = model.transform(current)
     return scored_now.select(
@@ -94,4 +104,6 @@ def score_risk(scored: DataFrame, score_date: str, horizon_months: int = 3) -> D
 
 
 def crossing_risk_scores(spark: SparkSession, data_dir: str, score_date: str = "2025-08-31") -> DataFrame:
-    return score_risk(scored_violations(spark, data_dir), score_date)
+    return score_risk(
+        scored_violations(spark, data_dir), score_date, f"{job_dir(spark, 'risk_model')}/pipeline"
+    )
