@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointwatch.functions.text import clean_key
-from pointwatch.session import broadcast_if_small
+from pointwatch.session import lookup
 
 
 def schedule_lookup(schedule: DataFrame) -> DataFrame:
@@ -22,18 +22,19 @@ def with_points(violations: DataFrame, schedule: DataFrame, default: int = 0) ->
     """Add `points` and `is_matched` by a left join on the normalised code.
 
     A null code or one missing from the schedule gets `default` points and
-    is_matched false.  The schedule is broadcast after a size check.
+    is_matched false.  The schedule is a small file-backed lookup, which
+    Spark broadcasts under its size threshold.
     """
-    lookup = broadcast_if_small(schedule_lookup(schedule))
-    joined = violations.join(lookup, clean_key(F.col("violation_code")) == F.col("_code"), "left")
+    codes = lookup(schedule_lookup(schedule))
+    joined = violations.join(codes, clean_key(F.col("violation_code")) == F.col("_code"), "left")
     return joined.withColumn("is_matched", F.col("_code").isNotNull()).withColumn(
         "points", F.coalesce(F.col("_points"), F.lit(default)).cast("int")
     ).drop("_code", "_points", "_description")
 
 
 def with_points_and_description(violations: DataFrame, schedule: DataFrame) -> DataFrame:
-    lookup = broadcast_if_small(schedule_lookup(schedule))
-    joined = violations.join(lookup, clean_key(F.col("violation_code")) == F.col("_code"), "left")
+    codes = lookup(schedule_lookup(schedule))
+    joined = violations.join(codes, clean_key(F.col("violation_code")) == F.col("_code"), "left")
     return (
         joined.withColumn("is_matched", F.col("_code").isNotNull())
         .withColumn("points", F.coalesce(F.col("_points"), F.lit(0)).cast("int"))

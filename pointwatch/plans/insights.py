@@ -14,18 +14,18 @@ from pointwatch.plans.feeds import (
     merged_tickets,
     scored_violations,
 )
-from pointwatch.session import broadcast_if_small
+from pointwatch.session import lookup
 from pointwatch.sources import tables
 
 
 def site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """camera_id, site county and school-zone flag; broadcast after a size check."""
+    """camera_id, site county and school-zone flag (a small file-backed lookup)."""
     sites = tables.camera_sites(spark, data_dir).select(
         clean_key("camera_id").alias("camera_id"),
         F.col("county").alias("site_county"),
         "school_zone",
     )
-    return broadcast_if_small(sites)
+    return lookup(sites)
 
 
 def tickets_with_site(spark: SparkSession, data_dir: str) -> DataFrame:

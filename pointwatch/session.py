@@ -1,4 +1,13 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder, lookups and materialised steps.
+
+Broadcasts: lookups read from files (point schedule, camera sites, rule
+tables) are joined without hints.  Spark broadcasts a side only when its
+estimated size, taken from file statistics or the runtime size under adaptive
+execution, is below `spark.sql.autoBroadcastJoinThreshold`; beyond that the
+join is planned as a sort-merge join.  Explicit broadcast hints are used only
+for derived frames whose row count is bounded by a parameter (a top-k rank
+table, a month calendar).
+"""
 
 from __future__ import annotations
 
@@ -31,8 +40,17 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{work_root(spark)}/{job}/{run or uuid.uuid4().hex}"
 
 
+def lookup(df: DataFrame) -> DataFrame:
+    """A lookup side of a join, left to Spark's size-checked broadcast decision."""
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking that it holds at most `max_rows` rows."""
+    """Mark `df` for broadcast only after counting that it holds at most `max_rows` rows.
+
+    For frames that are neither file-backed nor bounded by a parameter, where
+    Spark's size estimate may be unreliable; costs one small job.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
