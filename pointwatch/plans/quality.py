@@ -54,18 +54,21 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = accepted(conformed_tickets(spark, data_dir))
     kept = merge_tickets(acc).select("ticket_id", F.col("batch_seq").alias("kept_batch"))
     versions = acc.select("ticket_id", *VERSION_COLUMNS).dropDuplicates()
+    # A column changed when two versions differ in it: its min and max differ, or
+    # some versions hold null and others a value.  One hash aggregation, with no
+    # per-column distinct expansion.
     per_ticket = versions.groupBy("ticket_id").agg(
         F.count(F.lit(1)).alias("versions"),
         *[
-            # A column changed when its distinct values (null counted as one) exceed one.
             (
-                F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
-            ).alias(f"_n_{c}")
+                (F.min(c) != F.max(c))
+                | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
+            ).alias(f"_d_{c}")
             for c in VERSION_COLUMNS
         ],
     ).filter(F.col("versions") >= 2)
     changed = F.concat_ws(
-        ";", *[F.when(F.col(f"_n_{c}") > 1, F.lit(c)) for c in VERSION_COLUMNS]
+        ";", *[F.when(F.coalesce(F.col(f"_d_{c}"), F.lit(False)), F.lit(c)) for c in VERSION_COLUMNS]
     )
     return per_ticket.join(kept, "ticket_id", "left").select(
         "ticket_id", "versions", changed.alias("changed"), "kept_batch"
