@@ -130,3 +130,13 @@ def test_stem_and_format_rules():
     assert files.detect_format("/x/A.PARQUET") == "parquet"
     assert files.detect_format("/x/a.ndjson") == "json"
     assert files.detect_format("/x/a.txt") is None
+
+
+def test_reordered_csv_columns_line_up_by_name(spark, tricky):
+    base = fresh_dir()
+    a, b = f"{base}/a.csv", f"{base}/b.csv"
+    round_trip(tricky, a, "csv")
+    round_trip(tricky.select("points", "violation_code", "description"), b, "csv")
+    combined = files.combine_deliveries(spark, [(a, 0), (b, 1)], POINT_SCHEDULE.add("batch_seq", "int"))
+    rows = combined.select("violation_code", "description", "points").collect()
+    assert sorted(rows) == sorted(tricky.collect() + tricky.collect())
