@@ -137,6 +137,6 @@ def test_reordered_csv_columns_line_up_by_name(spark, tricky):
     a, b = f"{base}/a.csv", f"{base}/b.csv"
     round_trip(tricky, a, "csv")
     round_trip(tricky.select("points", "violation_code", "description"), b, "csv")
-    combined = files.combine_deliveries(spark, [(a, 0), (b, 1)], POINT_SCHEDULE.add("batch_seq", "int"))
+    combined = files.combine_deliveries(spark, [(a, 0), (b, 1)], POINT_SCHEDULE)
     rows = combined.select("violation_code", "description", "points").collect()
     assert sorted(rows) == sorted(tricky.collect() + tricky.collect())
