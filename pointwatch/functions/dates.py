@@ -22,17 +22,13 @@ def as_date(value: str | dt.date | Column) -> Column:
 
 def window_start(as_of: str | dt.date | Column, months: int) -> Column:
     """Exclusive lower edge: as_of minus `months` calendar months, day clamped to month end."""
-    return F.add_months(as_of_col(as_of), -months)
-
-
-def as_of_col(as_of: str | dt.date | Column) -> Column:
-    return as_date(as_of)
+    return F.add_months(as_date(as_of), -months)
 
 
 def in_window(date_col: Column | str, as_of: str | dt.date | Column, months: int) -> Column:
     """True when window_start(as_of) < date <= as_of."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
-    end = as_of_col(as_of)
+    end = as_date(as_of)
     return (d > F.add_months(end, -months)) & (d <= end)
 
 

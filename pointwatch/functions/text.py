@@ -16,13 +16,6 @@ def clean_key(col: Column | str) -> Column:
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
-def clean_text(col: Column | str) -> Column:
-    """Trim and turn a blank value into null, keeping case."""
-    c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
-    return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
-
-
 def parse_offence_date(col: Column | str) -> Column:
     """Read date text as exactly yyyy-MM-dd, else MM/dd/yyyy, else null.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointwatch.functions.text import clean_key
-from pointwatch.session import lookup
 
 
 def schedule_lookup(schedule: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def with_points(violations: DataFrame, schedule: DataFrame, default: int = 0) ->
     is_matched false.  The schedule is a small file-backed lookup, which
     Spark broadcasts under its size threshold.
     """
-    codes = lookup(schedule_lookup(schedule))
+    codes = schedule_lookup(schedule)
     joined = violations.join(codes, clean_key(F.col("violation_code")) == F.col("_code"), "left")
     return joined.withColumn("is_matched", F.col("_code").isNotNull()).withColumn(
         "points", F.coalesce(F.col("_points"), F.lit(default)).cast("int")
@@ -33,7 +32,7 @@ def with_points(violations: DataFrame, schedule: DataFrame, default: int = 0) ->
 
 
 def with_points_and_description(violations: DataFrame, schedule: DataFrame) -> DataFrame:
-    codes = lookup(schedule_lookup(schedule))
+    codes = schedule_lookup(schedule)
     joined = violations.join(codes, clean_key(F.col("violation_code")) == F.col("_code"), "left")
     return (
         joined.withColumn("is_matched", F.col("_code").isNotNull())

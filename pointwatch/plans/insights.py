@@ -14,7 +14,6 @@ from pointwatch.plans.feeds import (
     merged_tickets,
     scored_violations,
 )
-from pointwatch.session import lookup
 from pointwatch.sources import tables
 
 
@@ -25,7 +24,7 @@ def site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("county").alias("site_county"),
         "school_zone",
     )
-    return lookup(sites)
+    return sites
 
 
 def tickets_with_site(spark: SparkSession, data_dir: str) -> DataFrame:

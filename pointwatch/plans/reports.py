@@ -18,7 +18,7 @@ from pointwatch.plans.feeds import (
 )
 from pointwatch.plans.history import SUBJECT_COLUMNS, as_subject
 from pointwatch.plans.plates import build_vehicles_table, plate_totals, registry_vehicles
-from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, PREVIOUS_AS_OF, PREVIOUS_MAX_BATCH, Rule
+from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, Rule
 from pointwatch.session import job_dir, work_root
 from pointwatch.sources import tables
 

@@ -14,12 +14,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookups at most this many rows are broadcast to every task; larger ones are
-# joined by shuffle instead.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir, where jobs write their tables."""
@@ -40,21 +34,6 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{work_root(spark)}/{job}/{run or uuid.uuid4().hex}"
 
 
-def lookup(df: DataFrame) -> DataFrame:
-    """A lookup side of a join, left to Spark's size-checked broadcast decision."""
-    return df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after counting that it holds at most `max_rows` rows.
-
-    For frames that are neither file-backed nor bounded by a parameter, where
-    Spark's size estimate may be unreliable; costs one small job.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write `df` as Parquet to `path` and return a frame that reads it back.
 

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from pointwatch.sinks.exports import export_result, read_frame, round_trip
 from pointwatch.sinks.sql_folder import run_sql_folder
