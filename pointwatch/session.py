@@ -11,6 +11,7 @@ table, a month calendar).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ def work_root(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session may use a fresh local folder; a cluster may not.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pointwatch-work-"))
+        return str(sc._jsc.sc().getCheckpointDir().get()).rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a folder that every executor can reach"
     )
