@@ -160,3 +160,14 @@ def window_max_at(
         (F.col("_day") > F.add_months(d, -rule.months)) & (F.col("_day") <= d)
     )
     return joined.groupBy(*rule.keys, date_col).agg(F.max("_day_max").alias(value_col))
+
+
+def exits(records: DataFrame, rule: Rule) -> DataFrame:
+    """keys..., exit_date, total: days the total falls below the threshold from at or above it.
+
+    Exits happen only on the days records leave the window, never on offence days.
+    """
+    cp = change_points(records, rule)
+    return cp.filter(
+        (F.col("total") < rule.threshold) & (F.col("prev_total") >= rule.threshold)
+    ).select(*rule.keys, F.col("day").alias("exit_date"), "total")

@@ -407,3 +407,54 @@ SELECT 'plate', NULL, f.plate_state, f.plate, f.total,
        (SELECT min(d) FROM pt WHERE pt.plate_state = f.plate_state AND pt.plate = f.plate AND pt.t < 16)
 FROM pflag f"""
 )
+
+
+def list_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day a driver or plate leaves the list as its old records expire.
+
+    The mirror of the crossings: a speed limiter can come off, or a warning
+    letter follow, on these days.  total is the trailing total on the exit day.
+    """
+    d = timeline.exits(scored_violations(spark, data_dir), DRIVER_RULE).select(
+        "license_id", "exit_date", F.col("total").cast("long").alias("total")
+    )
+    p = timeline.exits(merged_tickets(spark, data_dir), PLATE_RULE).select(
+        "plate_state", "plate", "exit_date", F.col("total").cast("long").alias("total")
+    )
+    return as_subject(d, "driver").unionByName(as_subject(p, "plate")).select(
+        *SUBJECT_COLUMNS, "exit_date", "total"
+    )
+
+
+def _exit_totals_sql(records: str, keys: list[str], date: str, weight: str, months: int) -> str:
+    """Totals on every candidate exit day: a record's date plus the window, and the day after."""
+    on = " AND ".join(f"s.{k} = x.{k}" for k in keys)
+    kx = ", ".join(f"x.{k}" for k in keys)
+    prev = "CAST(x.d - INTERVAL 1 DAY AS DATE)"
+    return f"""SELECT {kx}, x.d,
+    sum(CASE WHEN s.{date} > {_minus_months('x.d', months)} AND s.{date} <= x.d
+             THEN {weight} ELSE 0 END)::BIGINT AS t_d,
+    sum(CASE WHEN s.{date} > {_minus_months(prev, months)} AND s.{date} <= {prev}
+             THEN {weight} ELSE 0 END)::BIGINT AS t_prev
+  FROM (SELECT DISTINCT {', '.join(keys)}, CAST({date} + INTERVAL {months} MONTH AS DATE) AS d FROM {records}
+        UNION SELECT DISTINCT {', '.join(keys)}, CAST(CAST({date} + INTERVAL {months} MONTH AS DATE) + INTERVAL 1 DAY AS DATE)
+        FROM {records}) x
+  JOIN {records} s ON {on}
+  GROUP BY {kx}, x.d"""
+
+
+LIST_EXITS_SQL = (
+    "WITH "
+    + SCORED_VIOLATIONS_SQL
+    + ",\n"
+    + MERGED_TICKETS_SQL
+    + ",\nde AS ("
+    + _exit_totals_sql("scored_violations", ["license_id"], "violation_date", "s.points", 24)
+    + "),\npe AS ("
+    + _exit_totals_sql("merged_tickets", ["plate_state", "plate"], "issue_date", "1", 12)
+    + """)
+SELECT 'driver' AS kind, license_id, NULL::VARCHAR AS plate_state, NULL::VARCHAR AS plate,
+       d AS exit_date, t_d AS total FROM de WHERE t_d < 11 AND t_prev >= 11
+UNION ALL
+SELECT 'plate', NULL, plate_state, plate, d, t_d FROM pe WHERE t_d < 16 AND t_prev >= 16"""
+)

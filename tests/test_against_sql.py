@@ -51,6 +51,7 @@ CASES = {
     "detection_delay": (history.detection_delay, history.DETECTION_DELAY_SQL),
     "flagged_month_series": (history.flagged_month_series, history.FLAGGED_MONTH_SERIES_SQL),
     "projected_exit_dates": (history.projected_exit_dates, history.PROJECTED_EXIT_DATES_SQL),
+    "list_exits": (history.list_exits, history.LIST_EXITS_SQL),
     "reject_summary": (quality.reject_summary, quality.REJECT_SUMMARY_SQL),
     "validate_batch": (quality.validate_batch, quality.VALIDATE_BATCH_SQL),
     "correction_audit": (quality.correction_audit, quality.CORRECTION_AUDIT_SQL),
