@@ -458,3 +458,22 @@ SELECT 'driver' AS kind, license_id, NULL::VARCHAR AS plate_state, NULL::VARCHAR
 UNION ALL
 SELECT 'plate', NULL, plate_state, plate, d, t_d FROM pe WHERE t_d < 16 AND t_prev >= 16"""
 )
+
+
+def exits_in_month(spark: SparkSession, data_dir: str, month: str = "2025-11") -> DataFrame:
+    """How many drivers and how many plates left the list during a month."""
+    lo, hi = month_bounds(month)
+    x = list_exits(spark, data_dir).filter(F.col("exit_date").between(as_date(lo), as_date(hi)))
+    d = x.filter(F.col("kind") == "driver").agg(F.count_distinct("license_id").alias("exited"))
+    p = x.filter(F.col("kind") == "plate").agg(F.count_distinct("plate_state", "plate").alias("exited"))
+    return d.select(F.lit("driver").alias("kind"), "exited").unionByName(
+        p.select(F.lit("plate").alias("kind"), "exited")
+    )
+
+
+EXITS_IN_MONTH_SQL = f"""WITH x AS ({LIST_EXITS_SQL})
+SELECT 'driver' AS kind, count(DISTINCT license_id) AS exited FROM x
+WHERE kind = 'driver' AND exit_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'
+UNION ALL
+SELECT 'plate', count(DISTINCT (plate_state, plate)) FROM x
+WHERE kind = 'plate' AND exit_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'"""

@@ -52,6 +52,7 @@ CASES = {
     "flagged_month_series": (history.flagged_month_series, history.FLAGGED_MONTH_SERIES_SQL),
     "projected_exit_dates": (history.projected_exit_dates, history.PROJECTED_EXIT_DATES_SQL),
     "list_exits": (history.list_exits, history.LIST_EXITS_SQL),
+    "exits_in_month": (history.exits_in_month, history.EXITS_IN_MONTH_SQL),
     "reject_summary": (quality.reject_summary, quality.REJECT_SUMMARY_SQL),
     "validate_batch": (quality.validate_batch, quality.VALIDATE_BATCH_SQL),
     "correction_audit": (quality.correction_audit, quality.CORRECTION_AUDIT_SQL),
