@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointwatch.functions.text import clean_key, parse_offence_date
+from pointwatch.functions.text import DEFAULT_DATE_FORMATS, clean_key, parse_offence_date
 from pointwatch.sources.schemas import MERGED_TICKET_COLUMNS, MERGED_VIOLATION_COLUMNS
 
 
@@ -20,19 +20,26 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def conform_tickets(raw: DataFrame) -> DataFrame:
+def conform_tickets(
+    raw: DataFrame,
+    column_map: dict[str, str] | None = None,
+    date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS,
+) -> DataFrame:
     """Camera rows in the merged-ticket layout plus `reject_reason`.
 
     ticket_id, plate, plate_state and camera_id are trimmed, upper-cased and
-    blank-to-null; issue_date is parsed.  A missing id, plate, state or date
-    rejects the row (first reason that applies).
+    blank-to-null; issue_date is parsed with `date_formats`.  A missing id,
+    plate, state or date rejects the row (first reason that applies).
+    `column_map` renames a delivery's own column names to the feed's names first.
     """
+    if column_map:
+        raw = raw.withColumnsRenamed(column_map)
     df = raw.select(
         clean_key("ticket_id").alias("ticket_id"),
         clean_key("plate_state").alias("plate_state"),
         clean_key("plate").alias("plate"),
         F.col("plate_type"),
-        parse_offence_date("issue_date").alias("issue_date"),
+        parse_offence_date("issue_date", date_formats).alias("issue_date"),
         F.col("issue_time"),
         clean_key("camera_id").alias("camera_id"),
         F.col("mph_over").cast("int").alias("mph_over"),
@@ -53,18 +60,25 @@ def conform_tickets(raw: DataFrame) -> DataFrame:
     return df.select(*MERGED_TICKET_COLUMNS, reason.alias("reject_reason"))
 
 
-def conform_violations(raw: DataFrame) -> DataFrame:
+def conform_violations(
+    raw: DataFrame,
+    column_map: dict[str, str] | None = None,
+    date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS,
+) -> DataFrame:
     """Violation rows in the merged-violation layout plus `reject_reason`.
 
     violation_id, license_id, violation_code and county are trimmed,
     upper-cased and blank-to-null (leading zeros of licences are kept, as
-    licences stay text); violation_date is parsed; violation_text is kept as
-    delivered.  A missing id, licence or date rejects the row.
+    licences stay text); violation_date is parsed with `date_formats`;
+    violation_text is kept as delivered.  A missing id, licence or date rejects
+    the row.  `column_map` renames a delivery's own column names first.
     """
+    if column_map:
+        raw = raw.withColumnsRenamed(column_map)
     df = raw.select(
         clean_key("violation_id").alias("violation_id"),
         clean_key("license_id").alias("license_id"),
-        parse_offence_date("violation_date").alias("violation_date"),
+        parse_offence_date("violation_date", date_formats).alias("violation_date"),
         clean_key("violation_code").alias("violation_code"),
         F.col("violation_text"),
         clean_key("county").alias("county"),

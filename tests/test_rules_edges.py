@@ -160,3 +160,20 @@ def test_accepted_plus_rejected_equals_input(spark):
     n_acc = conformed.filter(F.col("reject_reason").isNull()).count()
     n_rej = conformed.filter(F.col("reject_reason").isNotNull()).count()
     assert n_acc + n_rej == raw.count()
+
+
+def test_conform_with_column_map_and_formats(spark):
+    # A made-up delivery with its own column names and day-first dates.
+    ts = dt.datetime(2000, 12, 1, 12, 0, 0)
+    rows = [("V7", 0, "x.csv", "123456789", "31.05.2000", "SP01", "t", "ALDER", ts)]
+    names = ["record_no", "batch_seq", "source_file", "licence", "offence_day", "violation_code",
+             "violation_text", "county", "received_at"]
+    df = spark.createDataFrame(rows, names)
+    out = conform_violations(
+        df,
+        column_map={"record_no": "violation_id", "licence": "license_id", "offence_day": "violation_date"},
+        date_formats=("dd.MM.yyyy",),
+    ).collect()[0]
+    assert (out.violation_id, out.license_id, out.violation_date, out.reject_reason) == (
+        "V7", "123456789", dt.date(2000, 5, 31), None
+    )
