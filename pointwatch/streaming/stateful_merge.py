@@ -1,18 +1,25 @@
-"""Streaming merge on Spark's state store.
-
-The winning version of every record id lives in streaming state
-(`applyInPandasWithState`, keyed by id), so a micro-batch costs work in
-proportion to its own rows, not to the table.  For each id touched by a
-micro-batch the operator compares the stored winner with the new versions under
-the merge order (highest batch_seq, latest received_at, then the remaining
-columns descending, nulls last), keeps the winner in state and emits it only
-when it changed, together with the subject and weight of the version it
-replaced.
-
-Downstream, `foreachBatch` appends the changed winners to a changelog (one
-folder per epoch, replaced when an epoch is replayed) and turns old and new
-versions into per-subject deltas that update the running totals.  The merged
-table is the latest changelog row per id.
+"""Streaming merge and running totals on Spark's state store.
+
+Two streaming queries, each with its own checkpoint:
+
+1. **Merge.**  The winning version of every record id lives in streaming state
+   (`applyInPandasWithState`, keyed by id), so a micro-batch costs work in
+   proportion to its own rows, not to the table.  For each id touched by a
+   micro-batch the operator compares the stored winner with the new versions
+   under the merge order (highest batch_seq, latest received_at, then the
+   remaining columns descending, nulls last) and emits the winner only when it
+   changed, with the subject and weight of the version it replaced.
+   `foreachBatch` appends the changed winners to a changelog (one folder per
+   epoch, replaced when an epoch is replayed) and publishes per-subject deltas
+   (old version out, new version in), already summed per subject, so a hot
+   placeholder plate adds one row per epoch.
+2. **Totals.**  A second stateful operator keyed by subject folds the deltas
+   into running totals held in state and emits each changed total with its
+   value before the change; a total that rises from below the threshold to at
+   or above it raises an alert.
+
+The merged table is the latest changelog row per id; the totals table is the
+latest recorded total per subject.
 """
 
 from __future__ import annotations
@@ -21,7 +28,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -160,8 +167,31 @@ def _deltas(changes: DataFrame, spec: StreamSpec) -> DataFrame:
     )
 
 
+def _publish_deltas(spark: SparkSession, root: str, deltas: DataFrame, epoch: int) -> None:
+    """Place one epoch's per-subject deltas in the flat folder the totals stream reads.
+
+    The deltas are written to a staging folder, then each part file is renamed
+    to a name fixed by the epoch; a replayed epoch finds its names taken and
+    adds nothing.
+    """
+    staging = epoch_dir(f"{root}/deltas_staging", epoch)
+    deltas.write.mode("overwrite").parquet(staging)
+    fs, hstaging = _fs(spark, staging)
+    jvm = spark.sparkContext._jvm
+    target_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/deltas")
+    fs.mkdirs(target_dir)
+    parts = sorted(
+        (st.getPath() for st in fs.listStatus(hstaging) if st.getPath().getName().endswith(".parquet")),
+        key=lambda p: p.getName(),
+    )
+    for i, part in enumerate(parts):
+        target = jvm.org.apache.hadoop.fs.Path(f"{root}/deltas/epoch-{epoch:09d}-{i:05d}.parquet")
+        if not fs.exists(target):
+            fs.rename(part, target)
+
+
 def _apply_changes(spark: SparkSession, root: str, changes: DataFrame, epoch: int, spec: StreamSpec) -> None:
-    """Append one epoch's changed winners; update totals and alerts (idempotent per epoch)."""
+    """Append one epoch's changed winners and publish its per-subject deltas (idempotent)."""
     done = committed_epochs(spark, f"{root}/state")
     if epoch in done or (done and epoch < done[-1]):
         return
@@ -169,38 +199,102 @@ def _apply_changes(spark: SparkSession, root: str, changes: DataFrame, epoch: in
     changes.write.mode("overwrite").parquet(log)
     # Later steps read the written changes, so the stateful step runs once per epoch.
     changes = spark.read.parquet(log)
-    out = epoch_dir(f"{root}/state", epoch)
     if spec.rule is not None:
-        rule = spec.rule
-        keys_schema = ", ".join(f"{k} string" for k in rule.keys)
-        deltas = _deltas(changes, spec)
-        totals = current_totals(spark, root, f"{keys_schema}, records bigint, total bigint")
-        joined = totals.join(deltas, list(rule.keys), "full")
-        new_totals = joined.select(
-            *rule.keys,
-            (F.coalesce("records", F.lit(0)) + F.coalesce("d_records", F.lit(0))).alias("records"),
-            (F.coalesce("total", F.lit(0)) + F.coalesce("d_total", F.lit(0))).alias("total"),
-            F.coalesce("total", F.lit(0)).alias("_before"),
-            F.col("d_records").isNotNull().alias("_touched"),
-        )
-        new_totals.filter(F.col("records") > 0).select(*rule.keys, "records", "total").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/totals")
-        alerts = new_totals.filter(
-            F.col("_touched") & (F.col("_before") < rule.threshold) & (F.col("total") >= rule.threshold)
-        ).select(*rule.keys, "total", F.lit(epoch).cast("long").alias("epoch"),
-                 F.current_timestamp().alias("alerted_at"))
-        alerts.write.mode("overwrite").parquet(f"{out}/alerts")
+        deltas = _deltas(changes, spec).withColumn("epoch", F.lit(epoch).cast("long"))
+        _publish_deltas(spark, root, deltas, epoch)
+    write_marker(spark, f"{epoch_dir(f'{root}/state', epoch)}/{COMMIT}")
+
+
+def _delta_schema(rule: Rule) -> T.StructType:
+    return T.StructType(
+        [T.StructField(k, T.StringType()) for k in rule.keys]
+        + [
+            T.StructField("d_records", T.LongType()),
+            T.StructField("d_total", T.LongType()),
+            T.StructField("epoch", T.LongType()),
+        ]
+    )
+
+
+def _totals_schema(rule: Rule) -> T.StructType:
+    return T.StructType(
+        [T.StructField(k, T.StringType()) for k in rule.keys]
+        + [
+            T.StructField("before", T.LongType()),
+            T.StructField("records", T.LongType()),
+            T.StructField("total", T.LongType()),
+        ]
+    )
+
+
+def _running_total(rule: Rule):
+    keys = list(rule.keys)
+
+    def add(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        d_records = d_total = 0
+        for pdf in batches:
+            d_records += int(pdf["d_records"].sum())
+            d_total += int(pdf["d_total"].sum())
+        records, total = (int(state.get[0]), int(state.get[1])) if state.exists else (0, 0)
+        new_records, new_total = records + d_records, total + d_total
+        if new_records > 0:
+            state.update((new_records, new_total))
+        elif state.exists:
+            state.remove()
+        row = dict(zip(keys, key))
+        row.update(before=total, records=new_records, total=new_total)
+        yield pd.DataFrame([row])
+
+    return add
+
+
+def _apply_totals(spark: SparkSession, root: str, updates: DataFrame, epoch: int, rule: Rule) -> None:
+    """Record one epoch of changed subject totals and the alerts they raise (idempotent)."""
+    folder = f"{root}/totals_state"
+    done = committed_epochs(spark, folder)
+    if epoch in done or (done and epoch < done[-1]):
+        return
+    out = epoch_dir(folder, epoch)
+    updates.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{out}/totals")
+    written = spark.read.parquet(f"{out}/totals")
+    alerts = written.filter(
+        (F.col("before") < rule.threshold) & (F.col("total") >= rule.threshold)
+    ).select(*rule.keys, "total", "epoch", F.current_timestamp().alias("alerted_at"))
+    alerts.write.mode("overwrite").parquet(f"{out}/alerts")
     write_marker(spark, f"{out}/{COMMIT}")
 
 
-def current_totals(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    done = committed_epochs(spark, f"{root}/state")
-    for e in reversed(done):
-        path = f"{epoch_dir(f'{root}/state', e)}/totals"
-        if _fs(spark, path)[0].exists(_fs(spark, path)[1]):
-            return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def run_running_totals(spark: SparkSession, root: str, rule: Rule) -> None:
+    """Fold the published deltas into per-subject totals held in the state store, then stop."""
+    deltas = spark.readStream.schema(_delta_schema(rule)).parquet(f"{root}/deltas")
+    updates = deltas.groupBy(*rule.keys).applyInPandasWithState(
+        _running_total(rule),
+        _totals_schema(rule),
+        "records long, total long",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    query = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(lambda df, epoch: _apply_totals(spark, root, df, epoch, rule))
+        .option("checkpointLocation", f"{root}/checkpoint_totals")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def current_totals_table(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
+    """keys..., records, total: the latest recorded total of every subject still counted."""
+    folder = f"{root}/totals_state"
+    paths = [f"{epoch_dir(folder, e)}/totals" for e in committed_epochs(spark, folder)]
+    schema = _totals_schema(rule).add("epoch", T.LongType())
+    if not paths:
+        return spark.createDataFrame([], schema).select(*rule.keys, "records", "total")
+    log = spark.read.schema(schema).parquet(*paths)
+    w = Window.partitionBy(*rule.keys).orderBy(F.col("epoch").desc())
+    latest = log.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
+    return latest.filter(F.col("records") > 0).select(*rule.keys, "records", "total")
 
 
 def merged_table(spark: SparkSession, root: str, spec: StreamSpec, schema: T.StructType) -> DataFrame:
@@ -252,17 +346,15 @@ def run_stateful_merge(
         merged.awaitTermination()
     finally:
         rejects.awaitTermination()
+    if spec.rule is not None:
+        run_running_totals(spark, root, spec.rule)
 
 
 def read_alerts(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
-    epochs = committed_epochs(spark, f"{root}/state")
-    paths = [f"{epoch_dir(f'{root}/state', e)}/alerts" for e in epochs]
+    folder = f"{root}/totals_state"
+    paths = [f"{epoch_dir(folder, e)}/alerts" for e in committed_epochs(spark, folder)]
     schema = f"{', '.join(k + ' string' for k in rule.keys)}, total bigint, epoch bigint, alerted_at timestamp"
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
-
-def current_totals_table(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
-    keys_schema = ", ".join(f"{k} string" for k in rule.keys)
-    return current_totals(spark, root, f"{keys_schema}, records bigint, total bigint")
