@@ -28,18 +28,34 @@ def _fold(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
 
 def misra_gries(df: DataFrame, keys: list[str], k: int) -> DataFrame:
     """keys..., est: summed per-partition summaries of at most k counters each."""
-    key_fields = [df.schema[c] for c in keys]
-    out_schema = T.StructType([*key_fields, T.StructField("est", T.LongType())])
+    return misra_gries_with_total(df, keys, k).filter(~F.col("_is_total")).drop("_is_total")
+
+
+def misra_gries_with_total(df: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """As `misra_gries`, plus one row with `_is_total` true whose est is the row count N.
+
+    The count comes from the same pass over the data as the counters.
+    """
+    key_fields = [T.StructField(f.name, f.dataType, True) for f in (df.schema[c] for c in keys)]
+    out_schema = T.StructType(
+        [*key_fields, T.StructField("est", T.LongType()), T.StructField("_is_total", T.BooleanType())]
+    )
 
     def summarize(batches):
         summary = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
             if len(pdf):
+                rows += len(pdf)
                 counts = pdf.groupby(keys, dropna=False, sort=False).size()
                 summary = _fold(summary, counts, k)
         if len(summary):
             res = summary.astype("int64").rename("est").reset_index()
-            yield res[[*keys, "est"]]
+            res["_is_total"] = False
+            yield res[[*keys, "est", "_is_total"]]
+        total = {c: [None] for c in keys}
+        total.update(est=[rows], _is_total=[True])
+        yield pd.DataFrame(total)
 
     partial = df.select(*keys).mapInPandas(summarize, out_schema)
-    return partial.groupBy(*keys).agg(F.sum("est").alias("est"))
+    return partial.groupBy(*keys, "_is_total").agg(F.sum("est").alias("est"))

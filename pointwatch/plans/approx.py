@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointwatch.operators.sketches import misra_gries
+from pointwatch.operators.sketches import misra_gries_with_total
 from pointwatch.operators.trailing import in_window_records
 from pointwatch.plans.feeds import MERGED_TICKETS_SQL, merged_tickets
 from pointwatch.plans.insights import tickets_with_site
@@ -54,9 +54,12 @@ def approx_heavy_plates(
     window = in_window_records(merged_tickets(spark, data_dir), PLATE_RULE, as_of).select(
         "plate_state", "plate"
     )
-    n = window.count()
     k = math.ceil(2 / error)
-    est = misra_gries(window, ["plate_state", "plate"], k)
+    # Counters and the ticket count N come out of one pass; the summary is small
+    # (at most k rows per partition) and is kept for the two reads below.
+    summary = misra_gries_with_total(window, ["plate_state", "plate"], k).persist()
+    n = summary.filter("_is_total").agg(F.sum("est")).collect()[0][0] or 0
+    est = summary.filter(~F.col("_is_total"))
     return est.filter(F.col("est") >= (support - error / 2) * n).select(
         "plate_state", "plate", F.col("est").alias("est_tickets")
     )
