@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointwatch.functions.text import clean_key
@@ -421,3 +421,94 @@ FROM merged_tickets m JOIN pt p ON p.plate_state = m.plate_state AND p.plate = m
 LEFT JOIN vehicle_registry v ON v.plate_state = m.plate_state AND v.plate = m.plate
 WHERE m.issue_date > {_months_ago(12)} AND m.issue_date <= DATE '2025-11-30'"""
 )
+
+
+def covered_periods(
+    driver_x: DataFrame, plate_x: DataFrame, registry: DataFrame, months: int = 12
+) -> DataFrame:
+    """Periods each vehicle had to carry a limiter, overlapping periods merged.
+
+    A list entry starts a period of `months` months: a plate's entry covers that
+    plate; a driver's entry, or an entry of a plate the person owns, covers the
+    person, and through the registry every vehicle they own or operate.
+    Periods are half-open [covered_from, covered_until); touching periods merge.
+    """
+    reg = registry.select(
+        "registration_id", "plate_state", "plate",
+        clean_key("owner_license_id").alias("owner"), clean_key("operator_license_id").alias("operator"),
+    )
+    owner_x = plate_x.join(reg.select("plate_state", "plate", "owner"), ["plate_state", "plate"], "inner").filter(
+        F.col("owner").isNotNull()
+    ).select(F.col("owner").alias("license_id"), "crossing_date")
+    person_x = driver_x.select("license_id", "crossing_date").unionByName(owner_x).distinct()
+    links = reg.select(
+        "plate_state", "plate",
+        F.explode(F.array(
+            F.struct(F.col("owner").alias("license_id"), F.lit("owner_covered").alias("reason")),
+            F.struct(F.col("operator").alias("license_id"), F.lit("operator_covered").alias("reason")),
+        )).alias("_l"),
+    ).select("plate_state", "plate", "_l.license_id", "_l.reason").filter(F.col("license_id").isNotNull())
+    via_people = links.join(person_x, "license_id", "inner").select("plate_state", "plate", "crossing_date", "reason")
+    own = plate_x.select("plate_state", "plate", "crossing_date", F.lit("flagged_plate").alias("reason"))
+    starts = via_people.unionByName(own).select(
+        "plate_state", "plate", "reason",
+        F.col("crossing_date").alias("start"), F.add_months("crossing_date", months).alias("end"),
+    ).distinct()
+    # A total order, so every window over it sees tied periods in the same order.
+    order = Window.partitionBy("plate_state", "plate").orderBy("start", "end", "reason")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    islands = starts.withColumn("_prev_end", F.max("end").over(before)).withColumn(
+        "_new", F.when(F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end")), 1).otherwise(0)
+    ).withColumn("_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return islands.groupBy("plate_state", "plate", "_island").agg(
+        F.min("start").alias("covered_from"),
+        F.max("end").alias("covered_until"),
+        F.array_join(F.array_sort(F.collect_set("reason")), ";").alias("reasons"),
+    ).drop("_island")
+
+
+def covered_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pointwatch.plans.history import driver_crossing_dates, plate_crossing_dates
+
+    return covered_periods(
+        driver_crossing_dates(scored_violations(spark, data_dir)),
+        plate_crossing_dates(merged_tickets(spark, data_dir)),
+        tables.vehicle_registry(spark, data_dir),
+    )
+
+
+def _covered_history_sql() -> str:
+    from pointwatch.plans.history import _BOTH_DAY_TOTALS
+
+    return (
+        _BOTH_DAY_TOTALS
+        + """,
+dx AS (SELECT license_id, d AS crossing_date FROM driver_days WHERE t_d >= 11 AND t_prev < 11),
+px AS (SELECT plate_state, plate, d AS crossing_date FROM plate_days WHERE t_d >= 16 AND t_prev < 16),
+reg AS (SELECT plate_state, plate, nullif(upper(trim(owner_license_id)), '') AS owner,
+               nullif(upper(trim(operator_license_id)), '') AS operator FROM vehicle_registry),
+person_x AS (SELECT license_id, crossing_date FROM dx
+             UNION SELECT r.owner, p.crossing_date FROM px p JOIN reg r USING (plate_state, plate)
+             WHERE r.owner IS NOT NULL),
+starts AS (
+  SELECT r.plate_state, r.plate, 'owner_covered' AS reason, x.crossing_date AS s
+  FROM reg r JOIN person_x x ON x.license_id = r.owner
+  UNION ALL
+  SELECT r.plate_state, r.plate, 'operator_covered', x.crossing_date
+  FROM reg r JOIN person_x x ON x.license_id = r.operator
+  UNION ALL
+  SELECT plate_state, plate, 'flagged_plate', crossing_date FROM px),
+spans AS (SELECT DISTINCT plate_state, plate, reason, s, CAST(s + INTERVAL 12 MONTH AS DATE) AS e FROM starts),
+marked AS (SELECT *, max(e) OVER (PARTITION BY plate_state, plate ORDER BY s, e, reason
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_e FROM spans),
+islands AS (SELECT *, sum(CASE WHEN prev_e IS NULL OR s > prev_e THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY plate_state, plate ORDER BY s, e, reason
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM marked)
+SELECT plate_state, plate, min(s) AS covered_from, max(e) AS covered_until,
+       string_agg(DISTINCT reason, ';' ORDER BY reason) AS reasons
+FROM islands GROUP BY plate_state, plate, island"""
+    )
+
+
+# DuckDB statement of the merged coverage periods, from brute-force crossings.
+COVERED_VEHICLE_HISTORY_SQL = _covered_history_sql()

@@ -69,6 +69,7 @@ CASES = {
     "covered_vehicles": (reports.covered_vehicles, reports.COVERED_VEHICLES_SQL),
     "alert_outbox": (reports.alert_outbox, reports.ALERT_OUTBOX_SQL),
     "offender_extract": (reports.offender_extract, reports.OFFENDER_EXTRACT_SQL),
+    "covered_vehicle_history": (reports.covered_vehicle_history, reports.COVERED_VEHICLE_HISTORY_SQL),
     "sql_query": (catalog_jobs.sql_query, catalog_jobs.SQL_QUERY_SQL),
     "count_rows": (catalog_jobs.count_rows, catalog_jobs.COUNT_ROWS_SQL),
     "describe_table": (catalog_jobs.describe_table, catalog_jobs.DESCRIBE_TABLE_SQL),
