@@ -74,3 +74,29 @@ def test_random_histories(spark):
 )
 def test_hypothesis_histories(spark, records):
     check(spark, records)
+
+
+def test_exits_against_every_day(spark):
+    rng = random.Random(11)
+    special = [dt.date(2000, 2, 29), dt.date(2000, 1, 31), dt.date(2000, 3, 31), dt.date(1999, 12, 31)]
+    records = []
+    for i in range(25):
+        for _ in range(rng.randint(1, 8)):
+            day = rng.choice(special) if rng.random() < 0.4 else dt.date(1999, 6, 1) + dt.timedelta(days=rng.randint(0, 900))
+            records.append((f"E{i}", day, rng.choice([3, 4, 5, 6, 8, 11])))
+    by = {}
+    for lic, day, p in records:
+        by.setdefault(lic, []).append((day, p))
+    want = set()
+    for lic, recs in by.items():
+        day = min(d for d, _ in recs)
+        end = max(d for d, _ in recs) + dt.timedelta(days=800)
+        prev = brute_total(recs, day - dt.timedelta(days=1), DRIVER_RULE.months)
+        while day <= end:
+            t = brute_total(recs, day, DRIVER_RULE.months)
+            if t < DRIVER_RULE.threshold <= prev:
+                want.add((lic, day, t))
+            prev, day = t, day + dt.timedelta(days=1)
+    df = spark.createDataFrame(records, "license_id string, violation_date date, points int")
+    got = {(r.license_id, r.exit_date, r.total) for r in timeline.exits(df, DRIVER_RULE).collect()}
+    assert got == want
