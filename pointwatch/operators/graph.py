@@ -1,11 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as the node ids and shrink to the smallest id in the component:
-each round takes the minimum over a node's neighbours, then jumps once through
-the label table (a node takes its label's label), which halves the remaining
-distance along chains.  The loop ends when a round changes no label, so chains
-of any length are finished.  Each round's labels are checkpointed to the
-session's checkpoint folder, keeping the lineage short and the job restartable.
+The edges are rewired until every component is a star around its smallest node.  Each
+round first hangs every node's larger neighbours on the smallest node it knows, then
+does the same with the smaller ones.  Distances shrink by about half a round, whatever
+order the ids of a chain come in, and the number of edges never grows.  Each round is
+checkpointed to the session's checkpoint folder, which keeps the lineage short and
+lets the job survive lost executors.
 """
 
 from __future__ import annotations
@@ -13,31 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_ROUNDS = 100
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    passed_on = edges.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return passed_on.unionByName(smallest.withColumnRenamed("m", "b")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) for every node that appears in an edge; component = min node id."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
-    )
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.first("a"), F.min("b")).alias("label")
-    ).checkpoint()
-    while True:
-        spread = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(
-            F.col("a").alias("node")
-        ).agg(F.min("label").alias("n_label"))
-        step = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("n_label", "label")).alias("label")
-        )
-        jump = step.alias("s").join(
-            step.select(F.col("node").alias("l"), F.col("label").alias("ll")),
-            F.col("s.label") == F.col("l"),
-            "left",
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jump
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    loops = pairs.where("a = b").select("a").distinct()
+    stars = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        # Done when each node hangs on one other, which itself hangs on none.
+        inner = stars.select(F.col("b").alias("a")).distinct().join(stars, "a", "left_semi").limit(1)
+        twice = stars.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a").limit(1)
+        if inner.unionByName(twice).isEmpty():
+            nodes = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component"))
+            alone = loops.select(F.col("a").alias("node"), F.col("a").alias("component"))
+            alone = alone.join(nodes.unionByName(centres), "node", "left_anti")
+            return nodes.unionByName(centres.distinct()).unionByName(alone)
+        stars = _hang_smaller(_hang_larger(stars)).checkpoint()
+    raise RuntimeError(f"the components are not settled after {max_rounds} rounds")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
+from pointwatch.operators.graph import connected_components
 from pointwatch.operators.sketches import misra_gries
 from pointwatch.plans.groups import ownership_groups
 from pointwatch.sources.schemas import VEHICLE_REGISTRY
@@ -30,6 +32,15 @@ def test_long_chain_and_star_form_two_groups(spark):
     assert len(rows) == 81 + 51
 
 
+def test_shuffled_chain_settles_in_few_rounds(spark):
+    order = list(range(2000))
+    random.Random(5).shuffle(order)
+    edges = [*zip(order, order[1:]), (5000, 5000), (6001, 6000), (6000, 6001), (None, 1), (order[0], order[0])]
+    found = connected_components(spark.createDataFrame(edges, "src long, dst long"), max_rounds=20).collect()
+    expected = {i: 0 for i in order} | {5000: 5000, 6000: 6000, 6001: 6000}
+    assert {r.node: r.component for r in found} == expected and len(found) == len(expected)
+
+
 def test_heavy_hitters_with_a_hot_key(spark):
     hot = [("NY", "NOPLATE")] * 3000
     warm = [("NY", f"W{i}") for i in range(30) for _ in range(40)]
