@@ -30,9 +30,10 @@ def _hang_smaller(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) for every node that appears in an edge; component = min node id."""
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
-    loops = pairs.where("a = b").select("a").distinct()
-    stars = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    known = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    pairs = known.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct().checkpoint()
+    loops = pairs.where("a = b").select("a")
+    stars = pairs.where("a <> b")
     for _ in range(max_rounds):
         # Done when each node hangs on one other, which itself hangs on none.
         inner = stars.select(F.col("b").alias("a")).distinct().join(stars, "a", "left_semi").limit(1)
