@@ -98,7 +98,10 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within a batch, tie nodes that share a signature; pass each signature on once."""
+    """Within a batch, tie nodes that share a signature; pass each signature on once.
+
+    Ties name the `other` node; a signature row leaves it null.
+    """
     for batch in batches:
         nodes = batch["node"].to_numpy()
         lists = batch["signatures"]
@@ -111,16 +114,20 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = owner[first][np.cumsum(first) - 1]
         ties = np.unique(np.stack([owner[~first], lead[~first]], 1), axis=0)
         ties = ties[ties[:, 0] != ties[:, 1]]
-        sign = pa.array(np.concatenate([np.zeros(len(ties), np.int64), signs[first]]), mask=np.arange(len(ties) + first.sum()) < len(ties))
-        node = np.concatenate([ties[:, 0], owner[first]])
-        other = np.concatenate([ties[:, 1], owner[first]])
-        yield pa.RecordBatch.from_arrays([sign, pa.array(node), pa.array(other)], ["sign", "node", "other"])
+        none = np.arange(len(ties) + first.sum()) >= len(ties)
+        sign = pa.array(np.concatenate([ties[:, 0], signs[first]]))
+        node = pa.array(np.concatenate([ties[:, 0], owner[first]]))
+        other = pa.array(np.concatenate([ties[:, 1], owner[first]]), mask=none)
+        yield pa.RecordBatch.from_arrays([sign, node, other], ["sign", "node", "other"])
 
 
 def _tie_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature, tie every node to the first one of its run."""
+    """From rows sorted by signature, tie every node to the first one of its run; pass ties on."""
     last_sign, last_lead = None, None
     for batch in batches:
+        found = batch.filter(batch["other"].is_valid())
+        yield found.select(["node", "other"])
+        batch = batch.filter(batch["other"].is_null())
         signs, nodes = batch["sign"].to_numpy(), batch["node"].to_numpy()
         if not len(signs):
             continue
@@ -254,24 +261,21 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     )
     known = profile.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = known.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.min_by("signatures", "doc_id").alias("signatures"))
-    ties = materialize(
-        nodes.select("node", "signatures").mapInArrow(_leaders, "sign long, node long, other long"), f"{folder}/signatures"
-    )
-    across = (
-        ties.where("sign IS NOT NULL")
-        .select("sign", "node")
+    ties = (
+        nodes.select("node", "signatures")
+        .mapInArrow(_leaders, "sign long, node long, other long")
         .repartition("sign")
         .sortWithinPartitions("sign", "node")
         .mapInArrow(_tie_runs, "node long, other long")
     )
-    candidates = connected_components(ties.where("sign IS NULL").select("node", "other").unionByName(across), "node", "other")
+    candidates = connected_components(ties, "node", "other")
     members = materialize(candidates.select(F.col("component").alias("grp"), "node"), f"{folder}/groups")
     wanted = members.select("node")
     if members.count() <= FILTER_IDS:
         wanted = F.broadcast(wanted)
     # A document whose set another one stands for has its tokens read there.
     picked = texts.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-    sets = materialize(picked.mapInArrow(_token_sets, "node long, tokens binary"), f"{folder}/sets")
+    sets = picked.mapInArrow(_token_sets, "node long, tokens binary")
     links = (
         _units(members)
         .join(sets, "node")
