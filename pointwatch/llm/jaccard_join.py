@@ -44,11 +44,12 @@ UNIT = 2048  # members compared in one task
 PACK = 32  # members whose token union one matrix column holds
 FILTER_IDS = 5_000_000  # ids broadcast to pick out texts (8 bytes each)
 
-_PARTS = {8: 6, 16: 4, 32: 2}  # how often small sets are dealt anew, by number of blocks
+LEAST = 3  # tokens in a block that makes a signature; smaller ones match by chance
+_PARTS = {8: 8, 16: 5, 32: 3}  # how often small sets are dealt anew, by number of blocks
 
 
 def _deal(tokens: np.ndarray, blocks: int) -> np.ndarray:
-    """Signatures of one set: the hashed contents of its non-empty blocks."""
+    """Signatures of one set: the hashed contents of its larger blocks."""
     out = []
     for part in range(_PARTS.get(blocks, 1)):
         dealt = mix(tokens + np.uint64(part * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
@@ -58,7 +59,7 @@ def _deal(tokens: np.ndarray, blocks: int) -> np.ndarray:
         block = block.astype(np.int64)
         sums = np.bincount(block, dealt & np.uint64(0xFFFFFFFF), SIGNATURES)
         sums2 = np.bincount(block, dealt >> np.uint64(32), SIGNATURES)
-        filled = np.flatnonzero(sums + sums2)
+        filled = np.flatnonzero(np.bincount(block, minlength=SIGNATURES) >= LEAST)
         content = sums.astype(np.uint64)[filled] * np.uint64(0xD6E8FEB86659FD93) + sums2.astype(np.uint64)[filled]
         out.append(mix(content + (filled + part * SIGNATURES + blocks * 4096).astype(np.uint64)))
     return np.concatenate(out)
