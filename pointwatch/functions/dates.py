@@ -54,3 +54,8 @@ def utc_date(ts_col: Column | str) -> Column:
 def month_start(date_col: Column | str) -> Column:
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     return F.trunc(d, "month").cast("date")
+
+
+def previous_month_end(as_of: str) -> str:
+    """The last day of the month before `as_of`'s, as yyyy-MM-dd."""
+    return (dt.date.fromisoformat(as_of).replace(day=1) - dt.timedelta(days=1)).isoformat()

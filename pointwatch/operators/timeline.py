@@ -171,3 +171,16 @@ def exits(records: DataFrame, rule: Rule) -> DataFrame:
     return cp.filter(
         (F.col("total") < rule.threshold) & (F.col("prev_total") >= rule.threshold)
     ).select(*rule.keys, F.col("day").alias("exit_date"), "total")
+
+
+def stays(records: DataFrame, rule: Rule) -> DataFrame:
+    """keys..., entered, last_day: each unbroken time at or over the threshold.
+
+    Every stay ends, at the latest when its last record leaves the window.
+    """
+    over = F.col("total") >= rule.threshold
+    turns = change_points(records, rule).filter(over != (F.col("prev_total") >= rule.threshold))
+    following = F.lead("day").over(Window.partitionBy(*rule.keys).orderBy("day"))
+    return turns.withColumn("_left", following).filter(over).select(
+        *rule.keys, F.col("day").alias("entered"), F.date_sub("_left", 1).alias("last_day")
+    )

@@ -177,7 +177,7 @@ def county_rule_flags(
     county = registry_county(tables.driver_registry(spark, data_dir))
     with_county = totals.join(county, "license_id", "left")
     ruled = with_county.join(
-        rule_df, F.col("county") == F.col("rule_county"), "left"
+        F.broadcast(rule_df), F.col("county") == F.col("rule_county"), "left"
     )
     m = F.coalesce(F.col("months"), F.lit(default[0]))
     t = F.coalesce(F.col("threshold"), F.lit(default[1]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointwatch.functions.dates import as_date, utc_date
+from pointwatch.functions.dates import as_date, previous_month_end, utc_date
 from pointwatch.operators import timeline
 from pointwatch.operators.trailing import flagged
 from pointwatch.plans.drivers import driver_totals
@@ -110,10 +110,11 @@ def new_flagged_drivers(
     spark: SparkSession,
     data_dir: str,
     as_of: str = AS_OF,
-    previous_as_of: str = PREVIOUS_AS_OF,
+    previous_as_of: str | None = None,
     previous_max_batch: int = PREVIOUS_MAX_BATCH,
 ) -> DataFrame:
     """Licences flagged now that the previous run (fewer deliveries, earlier date) did not flag."""
+    previous_as_of = previous_as_of or previous_month_end(as_of)
     now = flagged(driver_totals(scored_violations(spark, data_dir), as_of), DRIVER_RULE, "points")
     before = flagged(
         driver_totals(scored_violations(spark, data_dir, previous_max_batch), previous_as_of),
@@ -129,9 +130,10 @@ def new_flagged_plates(
     spark: SparkSession,
     data_dir: str,
     as_of: str = AS_OF,
-    previous_as_of: str = PREVIOUS_AS_OF,
+    previous_as_of: str | None = None,
     previous_max_batch: int = PREVIOUS_MAX_BATCH,
 ) -> DataFrame:
+    previous_as_of = previous_as_of or previous_month_end(as_of)
     now = flagged(plate_totals(merged_tickets(spark, data_dir), as_of), PLATE_RULE, "tickets")
     before = flagged(
         plate_totals(merged_tickets(spark, data_dir, previous_max_batch), previous_as_of),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointwatch.functions.dates import previous_month_end
 from pointwatch.operators.conform import accepted, rejected
 from pointwatch.operators.merge import merge_tickets, merge_violations
 from pointwatch.operators.points import with_points
@@ -20,7 +21,7 @@ from pointwatch.plans.reports import (
     summarize_counties,
     write_outbox,
 )
-from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, PREVIOUS_AS_OF, PREVIOUS_MAX_BATCH
+from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, PREVIOUS_MAX_BATCH
 from pointwatch.session import materialize, work_root
 from pointwatch.sources import tables
 
@@ -31,20 +32,24 @@ def monthly_monitoring_run(
     spark: SparkSession,
     data_dir: str,
     as_of: str = AS_OF,
-    month: str = "2025-11",
-    previous_as_of: str = PREVIOUS_AS_OF,
+    month: str | None = None,
+    previous_as_of: str | None = None,
     previous_max_batch: int = PREVIOUS_MAX_BATCH,
 ) -> DataFrame:
     """Run one month end and return (kind, measure, value) headline counts.
 
+    Unless given, the month is that of `as_of`, and the previous run was at the end of
+    the month before it.
+
     Every output lands under `{work}/monthly/as_of={as_of}/`, written in
     overwrite mode, so running the same as_of again replaces its outputs.  The
-    alert outbox is shared across runs and partitioned by as_of and audience
-    with dynamic partition overwrite: a re-run replaces only its own folders,
+    alert outbox is shared across runs: a re-run replaces its own as_of folder,
     and subjects already flagged at the previous run are not alerted again.
     The merged feeds are written once and read back, which both cuts the
     lineage and lets every later output reuse them.
     """
+    month = month or as_of[:7]
+    previous_as_of = previous_as_of or previous_month_end(as_of)
     root = f"{work_root(spark)}/monthly/as_of={as_of}"
 
     ct = conformed_tickets(spark, data_dir)
@@ -84,7 +89,7 @@ def monthly_monitoring_run(
     new_d = materialize(flagged_d.join(prev_d, "license_id", "left_anti"), f"{root}/new_drivers")
     new_p = materialize(flagged_p.join(prev_p, ["plate_state", "plate"], "left_anti"), f"{root}/new_plates")
     write_outbox(
-        build_alerts(new_d, new_p, driver_reg, vehicle_reg, as_of), f"{work_root(spark)}/alert_outbox"
+        build_alerts(new_d, new_p, driver_reg, vehicle_reg, as_of), f"{work_root(spark)}/alert_outbox", as_of
     )
 
     find_covered_vehicles(flagged_d, flagged_p, vehicle_reg, as_of).write.mode("overwrite").parquet(

@@ -132,16 +132,16 @@ def registry_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates()
         .withColumn("_hit", F.lit(1))
     )
-    t = tickets.join(vehicles, ["plate_state", "plate"], "left").select(
-        F.lit("camera").alias("feed"), "batch_seq", "_hit"
-    )
-    v = violations.join(drivers, "license_id", "left").select(
-        F.lit("violation").alias("feed"), "batch_seq", "_hit"
-    )
+    # Counted per subject first, so a placeholder plate joins as one row per delivery.
+    t = tickets.groupBy("plate_state", "plate", "batch_seq").agg(F.count(F.lit(1)).alias("n"))
+    v = violations.groupBy("license_id", "batch_seq").agg(F.count(F.lit(1)).alias("n"))
+    t = t.join(vehicles, ["plate_state", "plate"], "left").select(F.lit("camera").alias("feed"), "batch_seq", "n", "_hit")
+    v = v.join(drivers, "license_id", "left").select(F.lit("violation").alias("feed"), "batch_seq", "n", "_hit")
+    matched = F.coalesce(F.sum(F.col("n") * F.col("_hit")), F.lit(0))
     return (
         t.unionByName(v)
         .groupBy("feed", "batch_seq")
-        .agg(F.count(F.lit(1)).alias("records"), F.count("_hit").alias("matched"))
+        .agg(F.sum("n").alias("records"), matched.alias("matched"))
         .withColumn("match_rate", F.col("matched") / F.col("records"))
     )
 

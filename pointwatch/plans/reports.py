@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointwatch.functions.text import clean_key
+from pointwatch.operators.timeline import stays
 from pointwatch.operators.trailing import flagged, in_window_records, multi_window_totals
 from pointwatch.plans.drivers import build_drivers_table, driver_totals, registry_county
 from pointwatch.plans.feeds import (
@@ -18,7 +19,7 @@ from pointwatch.plans.feeds import (
 )
 from pointwatch.plans.history import SUBJECT_COLUMNS, as_subject
 from pointwatch.plans.plates import build_vehicles_table, plate_totals, registry_vehicles
-from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, Rule
+from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, PREVIOUS_MAX_BATCH, Rule
 from pointwatch.session import job_dir, work_root
 from pointwatch.sources import tables
 
@@ -208,15 +209,19 @@ def build_alerts(
     )
 
 
-def write_outbox(alerts: DataFrame, outbox: str) -> None:
-    """CSV with a header, one folder per as_of and audience; re-running replaces them."""
+def write_outbox(alerts: DataFrame, outbox: str, as_of: str) -> None:
+    """CSV with a header, one folder per as_of and audience.
+
+    The whole folder of `as_of` is replaced, also when a re-run has no alerts.
+    """
     (
-        alerts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        alerts.drop("as_of")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("header", True)
         .option("escape", '"')
-        .partitionBy("as_of", "audience")
-        .csv(outbox)
+        .partitionBy("audience")
+        .csv(f"{outbox}/as_of={as_of}")
     )
 
 
@@ -232,18 +237,24 @@ def read_outbox(spark: SparkSession, outbox: str, as_of: str) -> DataFrame:
                      "contact_license_id", "county")
 
 
-def alert_outbox(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def alert_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = AS_OF,
+    previous_as_of: str | None = None,
+    previous_max_batch: int = PREVIOUS_MAX_BATCH,
+) -> DataFrame:
     from pointwatch.plans.history import new_flagged_drivers, new_flagged_plates
 
     alerts = build_alerts(
-        new_flagged_drivers(spark, data_dir, as_of),
-        new_flagged_plates(spark, data_dir, as_of),
+        new_flagged_drivers(spark, data_dir, as_of, previous_as_of, previous_max_batch),
+        new_flagged_plates(spark, data_dir, as_of, previous_as_of, previous_max_batch),
         tables.driver_registry(spark, data_dir),
         tables.vehicle_registry(spark, data_dir),
         as_of,
     )
     outbox = f"{work_root(spark)}/alert_outbox"
-    write_outbox(alerts, outbox)
+    write_outbox(alerts, outbox, as_of)
     return read_outbox(spark, outbox, as_of)
 
 
@@ -424,23 +435,24 @@ WHERE m.issue_date > {_months_ago(12)} AND m.issue_date <= DATE '2025-11-30'"""
 
 
 def covered_periods(
-    driver_x: DataFrame, plate_x: DataFrame, registry: DataFrame, months: int = 12
+    driver_stays: DataFrame, plate_stays: DataFrame, registry: DataFrame, months: int = 12
 ) -> DataFrame:
     """Periods each vehicle had to carry a limiter, overlapping periods merged.
 
-    A list entry starts a period of `months` months: a plate's entry covers that
-    plate; a driver's entry, or an entry of a plate the person owns, covers the
-    person, and through the registry every vehicle they own or operate.
+    A stay on the list (entered, last_day) starts a period that ends `months` months
+    after its last day: a plate's stay covers that plate; a driver's stay, or that of a
+    plate the person owns, covers the person, and through the registry every vehicle
+    they own or operate.
     Periods are half-open [covered_from, covered_until); touching periods merge.
     """
     reg = registry.select(
         "registration_id", "plate_state", "plate",
         clean_key("owner_license_id").alias("owner"), clean_key("operator_license_id").alias("operator"),
     )
-    owner_x = plate_x.join(reg.select("plate_state", "plate", "owner"), ["plate_state", "plate"], "inner").filter(
+    owner_x = plate_stays.join(reg.select("plate_state", "plate", "owner"), ["plate_state", "plate"], "inner").filter(
         F.col("owner").isNotNull()
-    ).select(F.col("owner").alias("license_id"), "crossing_date")
-    person_x = driver_x.select("license_id", "crossing_date").unionByName(owner_x).distinct()
+    ).select(F.col("owner").alias("license_id"), "entered", "last_day")
+    person_x = driver_stays.select("license_id", "entered", "last_day").unionByName(owner_x).distinct()
     links = reg.select(
         "plate_state", "plate",
         F.explode(F.array(
@@ -448,11 +460,11 @@ def covered_periods(
             F.struct(F.col("operator").alias("license_id"), F.lit("operator_covered").alias("reason")),
         )).alias("_l"),
     ).select("plate_state", "plate", "_l.license_id", "_l.reason").filter(F.col("license_id").isNotNull())
-    via_people = links.join(person_x, "license_id", "inner").select("plate_state", "plate", "crossing_date", "reason")
-    own = plate_x.select("plate_state", "plate", "crossing_date", F.lit("flagged_plate").alias("reason"))
+    via_people = links.join(person_x, "license_id", "inner").select("plate_state", "plate", "entered", "last_day", "reason")
+    own = plate_stays.select("plate_state", "plate", "entered", "last_day", F.lit("flagged_plate").alias("reason"))
     starts = via_people.unionByName(own).select(
         "plate_state", "plate", "reason",
-        F.col("crossing_date").alias("start"), F.add_months("crossing_date", months).alias("end"),
+        F.col("entered").alias("start"), F.add_months("last_day", months).alias("end"),
     ).distinct()
     # A total order, so every window over it sees tied periods in the same order.
     order = Window.partitionBy("plate_state", "plate").orderBy("start", "end", "reason")
@@ -468,37 +480,38 @@ def covered_periods(
 
 
 def covered_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pointwatch.plans.history import driver_crossing_dates, plate_crossing_dates
-
     return covered_periods(
-        driver_crossing_dates(scored_violations(spark, data_dir)),
-        plate_crossing_dates(merged_tickets(spark, data_dir)),
+        stays(scored_violations(spark, data_dir), DRIVER_RULE),
+        stays(merged_tickets(spark, data_dir), PLATE_RULE),
         tables.vehicle_registry(spark, data_dir),
     )
 
 
 def _covered_history_sql() -> str:
-    from pointwatch.plans.history import _BOTH_DAY_TOTALS
+    from pointwatch.plans.history import _BOTH_DAY_TOTALS, LIST_EXITS_SQL
 
     return (
         _BOTH_DAY_TOTALS
-        + """,
-dx AS (SELECT license_id, d AS crossing_date FROM driver_days WHERE t_d >= 11 AND t_prev < 11),
-px AS (SELECT plate_state, plate, d AS crossing_date FROM plate_days WHERE t_d >= 16 AND t_prev < 16),
+        + f""",
+exits AS ({LIST_EXITS_SQL}),
+dx AS (SELECT license_id, x.d AS crossing_date, min(e.exit_date) AS left_on FROM driver_days x
+       JOIN exits e USING (license_id) WHERE t_d >= 11 AND t_prev < 11 AND e.exit_date > x.d GROUP BY ALL),
+px AS (SELECT plate_state, plate, x.d AS crossing_date, min(e.exit_date) AS left_on FROM plate_days x
+       JOIN exits e USING (plate_state, plate) WHERE t_d >= 16 AND t_prev < 16 AND e.exit_date > x.d GROUP BY ALL),
 reg AS (SELECT plate_state, plate, nullif(upper(trim(owner_license_id)), '') AS owner,
                nullif(upper(trim(operator_license_id)), '') AS operator FROM vehicle_registry),
-person_x AS (SELECT license_id, crossing_date FROM dx
-             UNION SELECT r.owner, p.crossing_date FROM px p JOIN reg r USING (plate_state, plate)
+person_x AS (SELECT license_id, crossing_date, left_on FROM dx
+             UNION SELECT r.owner, p.crossing_date, p.left_on FROM px p JOIN reg r USING (plate_state, plate)
              WHERE r.owner IS NOT NULL),
 starts AS (
-  SELECT r.plate_state, r.plate, 'owner_covered' AS reason, x.crossing_date AS s
+  SELECT r.plate_state, r.plate, 'owner_covered' AS reason, x.crossing_date AS s, x.left_on
   FROM reg r JOIN person_x x ON x.license_id = r.owner
   UNION ALL
-  SELECT r.plate_state, r.plate, 'operator_covered', x.crossing_date
+  SELECT r.plate_state, r.plate, 'operator_covered', x.crossing_date, x.left_on
   FROM reg r JOIN person_x x ON x.license_id = r.operator
   UNION ALL
-  SELECT plate_state, plate, 'flagged_plate', crossing_date FROM px),
-spans AS (SELECT DISTINCT plate_state, plate, reason, s, CAST(s + INTERVAL 12 MONTH AS DATE) AS e FROM starts),
+  SELECT plate_state, plate, 'flagged_plate', crossing_date, left_on FROM px),
+spans AS (SELECT DISTINCT plate_state, plate, reason, s, CAST(CAST(left_on - INTERVAL 1 DAY AS DATE) + INTERVAL 12 MONTH AS DATE) AS e FROM starts),
 marked AS (SELECT *, max(e) OVER (PARTITION BY plate_state, plate ORDER BY s, e, reason
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_e FROM spans),
 islands AS (SELECT *, sum(CASE WHEN prev_e IS NULL OR s > prev_e THEN 1 ELSE 0 END)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from pointwatch.sinks.exports import export_result, read_frame
+from pointwatch.sources.catalog import quote_name
 from pointwatch.sources.files import file_stem
 
 STEP_REPORT = "step string, status string, row_count bigint, has_error boolean, error string"
@@ -49,10 +50,10 @@ def run_sql_folder(
                 view = read_frame(spark, info["path"], output_format, info["schema"])
             else:
                 view = spark.createDataFrame([], info["schema"])
-            view.createOrReplaceTempView(step)
+            view.createOrReplaceTempView(quote_name(step))
             report.append(Row(step=step, status="ok", row_count=info["rows_written"],
                               has_error=False, error=None))
         except Exception as exc:  # a failed step is reported and the next one runs
             report.append(Row(step=step, status="failed", row_count=None, has_error=True,
-                              error=str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__))
+                              error=str(exc) or type(exc).__name__))
     return spark.createDataFrame(report, STEP_REPORT)

@@ -15,7 +15,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
+def versions(spark: SparkSession, root: str, finished: bool = True) -> list[int]:
+    """Numbers of the complete versions, or of all that were begun."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -23,7 +24,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     for st in fs.listStatus(hroot):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(_fs(spark, f"{root}/{name}/_SUCCESS")[1]):
+            if not finished or fs.exists(_fs(spark, f"{root}/{name}/_SUCCESS")[1]):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -38,8 +39,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def write_next(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """Write `df` as the next version and return a frame reading it."""
-    v = versions(spark, root)
+    """Write `df` as the next version and return a frame reading it.
+
+    A version that a crash left unfinished keeps its number and is never read.
+    """
+    v = versions(spark, root, finished=False)
     path = version_path(root, (v[-1] + 1) if v else 1)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -41,7 +41,7 @@ def register_views(
             report.append(Row(table_name=name, path=path, status="missing", table_type=None))
             continue
         schema = schemas.get(name) if isinstance(schemas, dict) else schemas
-        read_path(spark, path, schema, fmt).createOrReplaceTempView(quote_name(name).strip("`"))
+        read_path(spark, path, schema, fmt).createOrReplaceTempView(quote_name(name))
         report.append(Row(table_name=name, path=path, status="registered", table_type="VIEW"))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

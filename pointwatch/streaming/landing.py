@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Feeds arrive months apart, and a file must still be known when it is sent again.  Spark
+# by default ignores files a week older than the newest one and forgets their names.
+MAX_FILE_AGE = "36500d"
+
 
 def land_new_files(
     spark: SparkSession,
@@ -23,7 +27,7 @@ def land_new_files(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every file that arrived since the last run, then stop."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointwatch.streaming.landing import MAX_FILE_AGE
 from pointwatch.streaming.stateful_merge import COMMIT, _fs, write_marker
 
 
@@ -25,7 +26,7 @@ def stream_reject_counts(
     """
     streams = []
     for landing, schema, conform in feeds:
-        s = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", 1).load(landing)
+        s = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE).load(landing)
         streams.append(conform(s).filter(F.col("reject_reason").isNotNull()).select("source_file", "reject_reason"))
     both = streams[0]
     for s in streams[1:]:

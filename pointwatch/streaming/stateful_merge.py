@@ -37,6 +37,7 @@ from pointwatch.functions.dates import in_window
 from pointwatch.operators.conform import accepted
 from pointwatch.operators.merge import latest_versions
 from pointwatch.rules import Rule
+from pointwatch.streaming.landing import MAX_FILE_AGE
 
 COMMIT = "_COMMITTED"
 
@@ -266,7 +267,7 @@ def _apply_totals(spark: SparkSession, root: str, updates: DataFrame, epoch: int
 
 def run_running_totals(spark: SparkSession, root: str, rule: Rule) -> None:
     """Fold the published deltas into per-subject totals held in the state store, then stop."""
-    deltas = spark.readStream.schema(_delta_schema(rule)).parquet(f"{root}/deltas")
+    deltas = spark.readStream.schema(_delta_schema(rule)).option("maxFileAge", MAX_FILE_AGE).parquet(f"{root}/deltas")
     updates = deltas.groupBy(*rule.keys).applyInPandasWithState(
         _running_total(rule),
         _totals_schema(rule),
@@ -310,7 +311,7 @@ def run_stateful_merge(
     schema: T.StructType,
     spec: StreamSpec,
     fmt: str = "parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Drain what has arrived in `landing` through the state-store merge, then stop.
 
@@ -319,8 +320,10 @@ def run_stateful_merge(
     rows.  Both keep their progress in checkpoints under `root`.
     """
     def source() -> DataFrame:
-        return (spark.readStream.schema(schema).format(fmt)
-                .option("maxFilesPerTrigger", max_files_per_trigger).load(landing))
+        reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.load(landing)
 
     rejects = (
         spec.conform(source()).filter(F.col("reject_reason").isNotNull())
