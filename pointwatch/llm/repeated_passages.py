@@ -86,15 +86,14 @@ def _pieces(data: bytes) -> Iterator[tuple[int, bytes]]:
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, ids, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for text, doc, row in zip(batch["text"], batch["doc_id"].to_pylist(), batch["row"].to_pylist()):
+        names, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for text, doc in zip(batch["text"], batch["doc_id"].to_pylist()):
             data = text.as_py().encode()
             found = np.unique(np.concatenate([_distinct(_anchors(piece)) for _, piece in _pieces(data)]))
             names.append(found)
             ids.append(np.full(len(found), doc))
-            rows.append(np.full(len(found), row))
-        out = [np.concatenate(names).view(np.int64), np.concatenate(ids), np.concatenate(rows)]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, out)), ["anchor", "doc_id", "row"])
+        out = [np.concatenate(names).view(np.int64), np.concatenate(ids)]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, out)), ["anchor", "doc_id"])
 
 
 def _distinct(anchors: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -106,40 +105,40 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """From rows sorted by (anchor, doc_id), keep the anchors that two documents share."""
     held = None  # rows of the last anchor
     for batch in batches:
-        a, d, r = (batch[c].to_numpy() for c in ("anchor", "doc_id", "row"))
+        a, d = batch["anchor"].to_numpy(), batch["doc_id"].to_numpy()
         if held is not None:
-            a, d, r = (np.concatenate([x, y]) for x, y in zip(held, (a, d, r)))
+            a, d = np.concatenate((held[0], a)), np.concatenate((held[1], d))
         if not len(a):
             continue
         first = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1])))
         last = np.concatenate((first[1:], [len(a)])) - 1
         shared = np.repeat(d[first] != d[last], last - first + 1)
-        # The last anchor may go on in the next batch.  One row of a shared anchor is enough
-        # to tell that what follows is shared; it is then passed on twice, which does no harm.
-        tail = slice(first[-1], first[-1] + 1 if shared[-1] else None)
-        held = (a[tail], d[tail], r[tail])
-        yield pa.RecordBatch.from_arrays([pa.array(a[shared]), pa.array(r[shared])], ["anchor", "row"])
+        # The last anchor may go on in the next batch.  One row of it is enough to tell
+        # whether that is shared; it may then be passed on twice, which does no harm.
+        held = a[first[-1] : first[-1] + 1], d[first[-1] : first[-1] + 1]
+        yield pa.RecordBatch.from_arrays([pa.array(a[shared]), pa.array(d[shared])], ["anchor", "doc_id"])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all runs that belong to each surviving anchor, with their place."""
+    """The bytes of all runs that belong to each surviving anchor, with the places that hold them."""
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
     for batch in batches:
-        out = {"anchor": [], "doc_id": [], "row": [], "start": [], "bytes": []}
-        for text, doc, row, alive in zip(batch["text"], batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["anchors"]):
+        out = []
+        for text, doc, version, alive in zip(batch["text"], batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["anchors"]):
             data, alive = text.as_py().encode(), alive.values.to_numpy().view(np.uint64)
+            places: dict[tuple[int, bytes], list[int]] = {}
             for offset, piece in _pieces(data):
                 at, names = _anchors(piece)
                 first = np.flatnonzero(np.diff(at, prepend=-1))
                 end = np.concatenate((first[1:], [len(at)]))
                 good = np.isin(names[first], alive)
                 for name, a, b in zip(names[first][good].view(np.int64).tolist(), first[good].tolist(), end[good].tolist()):
-                    out["anchor"].append(name)
-                    out["start"].append(offset + a)
-                    out["bytes"].append(piece[a : b + LENGTH - 1])
-            out["doc_id"] += [doc] * (len(out["anchor"]) - len(out["doc_id"]))
-            out["row"] += [row] * (len(out["anchor"]) - len(out["row"]))
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], list(out))
+                    places.setdefault((name, piece[a : b + LENGTH - 1]), []).append(offset + a)
+            out += [(name, doc, version, starts, segment) for (name, segment), starts in places.items()]
+        columns = zip(*out) if out else [()] * len(kinds)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(v, k) for v, k in zip(columns, kinds)], ["anchor", "doc_id", "version", "starts", "bytes"]
+        )
 
 
 def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +147,7 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchors, docs, rows, starts = (batch[c].to_numpy() for c in ("anchor", "doc_id", "row", "start"))
+        anchors, docs, versions = (batch[c].to_numpy() for c in ("anchor", "doc_id", "version"))
         lengths = np.array([len(x) for x in batch["bytes"].to_pylist()])
         names = _names(b"".join(batch["bytes"].to_pylist()), LENGTH)
         runs = lengths - LENGTH + 1
@@ -165,36 +164,44 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         new = np.ones(len(hit), bool)
         new[1:] = (hit[1:] != hit[:-1] + 1) | (segment[hit[1:]] != segment[hit[:-1]])
         begin, stop = hit[new], hit[np.concatenate((np.flatnonzero(new)[1:], [len(hit)])).astype(int) - 1] if len(hit) else hit
-        place = starts[segment]
-        columns = [rows[segment[begin]], place[begin] + inside[begin], place[stop] + inside[stop] + LENGTH]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "begin", "end"])
+        # Every place that holds the segment loses the same part of it.
+        starts, times = batch["starts"].flatten().to_numpy(), batch["starts"].value_lengths().to_numpy()
+        where = segment[begin]
+        each = np.repeat(np.arange(len(where)), times[where])
+        nth = np.arange(len(each)) - np.repeat(np.cumsum(times[where]) - times[where], times[where])
+        place = starts[(np.cumsum(times) - times)[where][each] + nth]
+        columns = [docs[where][each], versions[where][each], place + inside[begin][each], place + inside[stop][each] + LENGTH]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "version", "begin", "end"])
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text, ...) with `removed`: the repeated spans of bytes, merged and in order."""
-    row = F.xxhash64("doc_id", "text")
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row")
-    )
+    known = docs.where("doc_id IS NOT NULL")
+    texts = known.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared = (
-        texts.mapInArrow(_find_anchors, "anchor long, doc_id long, row long")
+        texts.mapInArrow(_find_anchors, "anchor long, doc_id long")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(_shared_anchors, "anchor long, row long")
+        .mapInArrow(_shared_anchors, "anchor long, doc_id long")
     )
-    alive = shared.groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    alive = shared.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("anchor").alias("_anchors"))
+    # Both joins take `known` by doc_id, so its texts are shuffled once.  Rows that share an
+    # id are told apart by a hash of their text.
+    version = F.hash("text")
     spans = (
-        texts.join(alive, "row")
-        .select("doc_id", "text", "row", "anchors")
-        .mapInArrow(_cut_segments, "anchor long, doc_id long, row long, start long, bytes binary")
+        known.join(alive, F.col("doc_id") == F.col("_id"))
+        .select(F.col("_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), version.alias("version"), F.col("_anchors").alias("anchors"))
+        .mapInArrow(_cut_segments, "anchor long, doc_id long, version int, starts array<long>, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(_repeated_runs, "row long, begin long, end long")
+        .mapInArrow(_repeated_runs, "doc_id long, version int, begin long, end long")
     )
-    ordered = F.array_sort(F.collect_set(F.struct("begin", "end")))
-    found = spans.groupBy(F.col("row").alias("_row")).agg(ordered.alias("_spans"))
-    joined = docs.withColumn("_key", row).join(found, F.col("_key") == F.col("_row"), "left")
-    return joined.withColumn("removed", _merged("_spans")).drop("_key", "_row", "_spans")
+    found = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("begin", "end", "version")).alias("_spans"))
+    mine = F.array_sort(F.filter("_spans", lambda s: s["version"] == version))
+    merged = known.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn("removed", _merged(mine))
+    nothing = docs.where("doc_id IS NULL").withColumn("removed", F.array().cast(SPANS))
+    columns = [c for c in docs.columns if c != "removed"]
+    return merged.select(*columns, "removed").unionByName(nothing.select(*columns, "removed"))
 
 
 @F.arrow_udf(SPANS)
@@ -206,7 +213,7 @@ def _merged(spans: pa.Array) -> pa.Array:
             if merged and span["begin"] <= merged[-1]["end"]:
                 merged[-1]["end"] = max(merged[-1]["end"], span["end"])
             else:
-                merged.append(span)
+                merged.append({"begin": span["begin"], "end": span["end"]})
         out.append(merged)
     return pa.array(out, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
 
