@@ -10,13 +10,15 @@ hashes, so they agree between tasks.  Buckets are refined only where a match is
 possible:
 
 1. Of the 16-byte buckets that a run of `LENGTH` bytes touches, the one with the lowest
-   name is its anchor.  Equal runs have equal anchors at equal places.
-2. Anchors that two documents share survive; the rest of the text needs no more work.
-3. The bytes around surviving anchors are refined to full-length buckets, sorted by
-   document, and every run whose bucket has an earlier document is removed.
+   name is its anchor.  Equal runs have equal anchors at equal places.  Neighbouring runs
+   with one anchor form a segment, named from the buckets that cover it.
+2. A segment that an earlier document holds as a whole is removed at once.  Of the others,
+   only those go on whose anchor occurs in different segments of different documents.
+3. Their bytes are refined to full-length buckets, sorted by document, and every run whose
+   bucket has an earlier document is removed.
 
-Buckets are sorted streams, and each holds the distinct runs around one anchor at most,
-however many documents repeat them.
+Buckets are sorted streams.  However many documents repeat a segment, its bytes are sent
+once, by the first of them.
 
 Null texts are empty.  Rows without a doc_id have no place in the order: they lose
 nothing and no other row loses anything to them.  Rows that share a doc_id don't count
@@ -40,9 +42,11 @@ from pointwatch.llm.tables import read_table
 LENGTH = 50
 ANCHOR = 16
 SPAN = LENGTH - ANCHOR + 1  # anchors to choose from in one run
+COVER = (*range(0, LENGTH - ANCHOR, ANCHOR), LENGTH - ANCHOR)  # places of buckets that cover a run
 GROUP = 1 << 19  # bytes handled at a time; longer texts are handled alone
 SPANS = ArrayType(StructType().add("begin", LongType()).add("end", LongType()))
 _PLACE = (1 << 20) - 1
+WHOLE = np.uint64(1)  # lowest bit of a segment's name; cleared where only parts may be repeated
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -62,79 +66,91 @@ def _names(data: bytes, length: int) -> np.ndarray:
     return names
 
 
-def _anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(anchor position, anchor name) of every run of `LENGTH` bytes in one piece of text."""
-    names = _names(data, ANCHOR)
-    if len(names) < SPAN:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    # The place in the low bits tells which of the lowest came first.
-    low = (names & ~np.uint64(_PLACE)) | np.arange(len(names), dtype=np.uint64)
-    width = 1
-    while width * 2 <= SPAN:
-        low, width = np.minimum(low[:-width], low[width:]), width * 2
-    if width < SPAN:
-        low = np.minimum(low[: len(low) - (SPAN - width)], low[SPAN - width :])
-    at = (low & np.uint64(_PLACE)).astype(np.int64)
-    return at, names[at]
-
-
 def _pieces(data: bytes) -> Iterator[tuple[int, bytes]]:
     """Pieces that together hold every run once, small enough for the place bits."""
     for at in range(0, max(1, len(data) - LENGTH + 1), GROUP):
         yield at, data[at : at + GROUP + LENGTH - 1]
 
 
-def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor name, segment name, begin, end) of every segment of a text, in order."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for offset, piece in _pieces(data):
+        names = _names(piece, ANCHOR)
+        if len(names) < SPAN:
+            continue
+        # The place in the low bits tells which of the lowest came first.
+        low = (names & ~np.uint64(_PLACE)) | np.arange(len(names), dtype=np.uint64)
+        width = 1
+        while width * 2 <= SPAN:
+            low, width = np.minimum(low[:-width], low[width:]), width * 2
+        if width < SPAN:
+            low = np.minimum(low[: len(low) - (SPAN - width)], low[SPAN - width :])
+        first = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
+        last = np.concatenate((first[1:], [len(low)])) - 1
+        segment = (last - first).astype(np.uint64)
+        for step in COVER:  # the first and the last run cover the segment
+            segment = mix(segment * _A + names[first + step] * _B + names[last + step])
+        anchor = names[(low[first] & np.uint64(_PLACE)).astype(np.int64)]
+        found.append((anchor, segment | WHOLE, first + offset, last + offset + LENGTH))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _name_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct segments of each document."""
     for batch in batches:
-        names, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        out = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for text, doc in zip(batch["text"], batch["doc_id"].to_pylist()):
-            data = text.as_py().encode()
-            found = np.unique(np.concatenate([_distinct(_anchors(piece)) for _, piece in _pieces(data)]))
-            names.append(found)
-            ids.append(np.full(len(found), doc))
-        out = [np.concatenate(names).view(np.int64), np.concatenate(ids)]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, out)), ["anchor", "doc_id"])
-
+            anchor, segment, _, _ = _segments(text.as_py().encode())
+            distinct, at = np.unique(segment, return_index=True)
+            out.append((anchor[at], distinct, np.full(len(at), doc)))
+        columns = [pa.array(np.concatenate(x).view(np.int64)) for x in zip(*out)]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "segment", "doc_id"])
 
-def _distinct(anchors: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    at, names = anchors
-    return names[np.flatnonzero(np.diff(at, prepend=-1))]
 
+def _repeated_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by (anchor, segment, doc_id), the segments that may lose bytes.
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (anchor, doc_id), keep the anchors that two documents share."""
-    held = None  # rows of the last anchor
+    Segments with an earlier holder keep the `WHOLE` bit.  The others are first holders whose
+    anchor has another segment with another first holder, so they may share some runs.
+    """
+    held = [np.zeros(0, np.int64)] * 3  # first holders of the last anchor's segments
     for batch in batches:
-        a, d = batch["anchor"].to_numpy(), batch["doc_id"].to_numpy()
-        if held is not None:
-            a, d = np.concatenate((held[0], a)), np.concatenate((held[1], d))
-        if not len(a):
+        anchor, segment, doc = (
+            np.concatenate((h, batch[c].to_numpy())) for h, c in zip(held, ("anchor", "segment", "doc_id"))
+        )
+        if not len(doc):
             continue
-        first = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1])))
-        last = np.concatenate((first[1:], [len(a)])) - 1
-        shared = np.repeat(d[first] != d[last], last - first + 1)
-        # The last anchor may go on in the next batch.  One row of it is enough to tell
-        # whether that is shared; it may then be passed on twice, which does no harm.
-        held = a[first[-1] : first[-1] + 1], d[first[-1] : first[-1] + 1]
-        yield pa.RecordBatch.from_arrays([pa.array(a[shared]), pa.array(d[shared])], ["anchor", "doc_id"])
+        new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+        first = np.flatnonzero(new_anchor | np.concatenate(([True], segment[1:] != segment[:-1])))
+        whole = np.flatnonzero(doc > np.repeat(doc[first], np.diff(first, append=len(doc))))
+        group = np.flatnonzero(new_anchor[first])
+        differ = np.minimum.reduceat(doc[first], group) != np.maximum.reduceat(doc[first], group)
+        part = first[np.repeat(differ, np.diff(group, append=len(first)))]
+        # The last anchor may go on in the next batch.  Once its holders differ, two of them
+        # are enough to tell; they are then passed on twice, which does no harm.  Until then
+        # they are segments of one document.
+        last = first[group[-1] :]
+        if differ[-1]:
+            last = np.concatenate((last[doc[last] != doc[last[-1]]][:1], last[-1:]))
+        held = [x[last] for x in (anchor, segment, doc)]
+        columns = [doc[np.concatenate((whole, part))], np.concatenate((segment[whole], segment[part] & ~np.int64(1)))]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "segment"])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all runs that belong to each surviving anchor, with the places that hold them."""
+    """The bytes of the segments that may share runs, with the places that hold them."""
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
     for batch in batches:
         out = []
-        for text, doc, version, alive in zip(batch["text"], batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["anchors"]):
-            data, alive = text.as_py().encode(), alive.values.to_numpy().view(np.uint64)
+        for text, doc, version, repeated in zip(batch["text"], batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["segments"]):
+            data = text.as_py().encode()
+            anchor, segment, begin, end = _segments(data)
+            chosen = np.isin(segment & ~WHOLE, repeated.values.to_numpy().view(np.uint64))
             places: dict[tuple[int, bytes], list[int]] = {}
-            for offset, piece in _pieces(data):
-                at, names = _anchors(piece)
-                first = np.flatnonzero(np.diff(at, prepend=-1))
-                end = np.concatenate((first[1:], [len(at)]))
-                good = np.isin(names[first], alive)
-                for name, a, b in zip(names[first][good].view(np.int64).tolist(), first[good].tolist(), end[good].tolist()):
-                    places.setdefault((name, piece[a : b + LENGTH - 1]), []).append(offset + a)
-            out += [(name, doc, version, starts, segment) for (name, segment), starts in places.items()]
+            for name, a, b in zip(anchor[chosen].view(np.int64).tolist(), begin[chosen].tolist(), end[chosen].tolist()):
+                places.setdefault((name, data[a:b]), []).append(a)
+            out += [(name, doc, version, starts, cut) for (name, cut), starts in places.items()]
         columns = zip(*out) if out else [()] * len(kinds)
         yield pa.RecordBatch.from_arrays(
             [pa.array(v, k) for v, k in zip(columns, kinds)], ["anchor", "doc_id", "version", "starts", "bytes"]
@@ -178,44 +194,54 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text, ...) with `removed`: the repeated spans of bytes, merged and in order."""
     known = docs.where("doc_id IS NOT NULL")
     texts = known.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = (
-        texts.mapInArrow(_find_anchors, "anchor long, doc_id long")
+    repeated = (
+        texts.mapInArrow(_name_segments, "anchor long, segment long, doc_id long")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(_shared_anchors, "anchor long, doc_id long")
+        .sortWithinPartitions("anchor", "segment", "doc_id")
+        .mapInArrow(_repeated_segments, "doc_id long, segment long")
+        .groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.collect_set("segment").alias("_segments"))
     )
-    alive = shared.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("anchor").alias("_anchors"))
-    # Both joins take `known` by doc_id, so its texts are shuffled once.  Rows that share an
+    # All joins take `known` by doc_id, so its texts are shuffled once.  Rows that share an
     # id are told apart by a hash of their text.
     version = F.hash("text")
+    marked = known.join(repeated, F.col("doc_id") == F.col("_id"), "left")
     spans = (
-        known.join(alive, F.col("doc_id") == F.col("_id"))
-        .select(F.col("_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), version.alias("version"), F.col("_anchors").alias("anchors"))
+        marked.where(F.exists("_segments", lambda s: s.bitwiseAND(1) == 0))
+        .select(F.col("_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), version.alias("version"), F.col("_segments").alias("segments"))
         .mapInArrow(_cut_segments, "anchor long, doc_id long, version int, starts array<long>, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(_repeated_runs, "doc_id long, version int, begin long, end long")
     )
-    found = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("begin", "end", "version")).alias("_spans"))
-    mine = F.array_sort(F.filter("_spans", lambda s: s["version"] == version))
-    merged = known.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn("removed", _merged(mine))
+    found = spans.groupBy(F.col("doc_id").alias("_found")).agg(F.collect_set(F.struct("begin", "end", "version")).alias("_spans"))
+    mine = F.filter("_spans", lambda s: s["version"] == version)
+    merged = marked.join(found, F.col("doc_id") == F.col("_found"), "left").withColumn(
+        "removed", _removed("text", "_segments", F.transform(mine, lambda s: s["begin"]), F.transform(mine, lambda s: s["end"]))
+    )
     nothing = docs.where("doc_id IS NULL").withColumn("removed", F.array().cast(SPANS))
     columns = [c for c in docs.columns if c != "removed"]
     return merged.select(*columns, "removed").unionByName(nothing.select(*columns, "removed"))
 
 
 @F.arrow_udf(SPANS)
-def _merged(spans: pa.Array) -> pa.Array:
-    out = []
-    for row in spans:
-        merged: list[dict] = []
-        for span in row.as_py() or ():
-            if merged and span["begin"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-            else:
-                merged.append({"begin": span["begin"], "end": span["end"]})
-        out.append(merged)
-    return pa.array(out, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
+def _removed(texts: pa.Array, repeated: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
+    """Segments held by earlier documents and other repeated spans, merged and in order."""
+    sizes, starts, stops = [0], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for text, names, begin, end in zip(texts, repeated, begins, ends):
+        begin, end = (x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in (begin, end))
+        if names.is_valid:
+            _, segment, a, b = _segments(text.as_py().encode())
+            gone = np.isin(segment, names.values.to_numpy().view(np.uint64))
+            begin, end = np.concatenate((begin, a[gone])), np.concatenate((end, b[gone]))
+        order = np.argsort(begin)
+        begin, end = begin[order], np.maximum.accumulate(end[order])
+        new = np.flatnonzero(np.concatenate(([True], begin[1:] > end[:-1]))[: len(begin)])
+        starts.append(begin[new])
+        stops.append(end[np.append(new[1:], len(end))[: len(new)] - 1])
+        sizes.append(len(new))
+    spans = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (starts, stops)], ["begin", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), spans)
 
 
 @F.arrow_udf(BinaryType())

@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
 from pointwatch.llm import repeated_passages
 from tests.support import sf_dir
 
@@ -47,7 +49,28 @@ def test_overlaps_edges_and_odd_rows(spark, monkeypatch):
 
 def test_pieces_hold_every_run(monkeypatch):
     text = "".join(random.Random(2).choice("abc") for _ in range(5000)).encode()
-    whole = set(repeated_passages._distinct(repeated_passages._anchors(text)).tolist())
+    whole = set(repeated_passages._segments(text)[0].tolist())
     monkeypatch.setattr(repeated_passages, "GROUP", 300)
-    cut = [repeated_passages._distinct(repeated_passages._anchors(p)).tolist() for _, p in repeated_passages._pieces(text)]
-    assert set().union(*cut) == whole
+    anchors, _, begin, end = repeated_passages._segments(text)
+    assert set(anchors.tolist()) == whole
+    runs = [run for a, b in zip(begin.tolist(), end.tolist()) for run in range(a, b - repeated_passages.LENGTH + 1)]
+    assert runs == list(range(len(text) - repeated_passages.LENGTH + 1))
+
+
+def test_shared_segments_are_found_across_batches():
+    """Rows arrive in batches of any size; the answer must not depend on where they are cut."""
+    rng = random.Random(5)
+    rows = sorted({(rng.randrange(12), rng.randrange(4), rng.randrange(5)) for _ in range(150)})
+    rows = [(a, 20 * a + 2 * s + 1, d) for a, s, d in rows]
+    holder, holders = {}, {}
+    for a, s, d in rows:
+        holder.setdefault(s, d)
+        holders.setdefault(a, set()).add(holder[s])
+    want = {(d, s if d > holder[s] else s - 1) for a, s, d in rows if d > holder[s] or len(holders[a]) > 1}
+    for size in (1, 2, 7, 200):
+        batches = [
+            pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[i : i + size])], ["anchor", "segment", "doc_id"])
+            for i in range(0, len(rows), size)
+        ]
+        out = [tuple(r.values()) for b in repeated_passages._repeated_segments(iter(batches)) for r in b.to_pylist()]
+        assert set(out) == want
