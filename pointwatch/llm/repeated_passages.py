@@ -46,6 +46,9 @@ COVER = (*range(0, LENGTH - ANCHOR, ANCHOR), LENGTH - ANCHOR)  # places of bucke
 GROUP = 1 << 19  # bytes handled at a time; longer texts are handled alone
 SPANS = ArrayType(StructType().add("begin", LongType()).add("end", LongType()))
 _PLACE = (1 << 20) - 1
+# Segment names are only compared within one anchor or one document, so 48 bits tell them
+# apart; the two zero bytes compress well in the largest shuffle.
+SHORTEN = np.uint64(16)
 WHOLE = np.uint64(1)  # lowest bit of a segment's name; cleared where only parts may be repeated
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -92,7 +95,7 @@ def _segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         for step in COVER:  # the first and the last run cover the segment
             segment = mix(segment * _A + names[first + step] * _B + names[last + step])
         anchor = names[(low[first] & np.uint64(_PLACE)).astype(np.int64)]
-        found.append((anchor, segment | WHOLE, first + offset, last + offset + LENGTH))
+        found.append((anchor, segment >> SHORTEN | WHOLE, first + offset, last + offset + LENGTH))
     return tuple(map(np.concatenate, zip(*found)))
 
 
