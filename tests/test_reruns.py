@@ -7,6 +7,7 @@ import os
 import shutil
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from pointwatch.functions.dates import previous_month_end
@@ -84,3 +85,23 @@ def test_covered_vehicles_have_a_period_on_the_day(spark):
         day = F.lit(dt.date.fromisoformat(as_of))
         there = history.where((F.col("covered_from") <= day) & (day < F.col("covered_until")))
         assert covered.count() > 0 and covered.join(there, ["plate_state", "plate"], "left_anti").count() == 0
+
+
+def test_a_failed_publish_keeps_the_old_output(spark, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    exports.export_result(spark, "SELECT 1 AS n", "numbers", "parquet", out)
+    move = exports._move
+
+    def fail_on_staged(session, source, target):
+        if "_staging" in source:
+            raise OSError("storage is away")
+        move(session, source, target)
+
+    monkeypatch.setattr(exports, "_move", fail_on_staged)
+    with pytest.raises(OSError):
+        exports.export_result(spark, "SELECT 2 AS n", "numbers", "parquet", out)
+    assert spark.read.parquet(f"{out}/numbers.parquet").first().n == 1
+    monkeypatch.undo()
+    exports.export_result(spark, "SELECT 2 AS n", "numbers", "parquet", out)
+    assert spark.read.parquet(f"{out}/numbers.parquet").first().n == 2
+    assert [r.n for r in spark.read.parquet(f"{out}/_previous/*").collect()] == [1]
