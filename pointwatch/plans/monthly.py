@@ -19,6 +19,7 @@ from pointwatch.plans.reports import (
     extract_offenders,
     find_covered_vehicles,
     summarize_counties,
+    write_extract,
     write_outbox,
 )
 from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, PREVIOUS_MAX_BATCH
@@ -96,9 +97,9 @@ def monthly_monitoring_run(
         f"{root}/covered_vehicles"
     )
     summarize_counties(drivers_tbl, vehicles_tbl).write.mode("overwrite").parquet(f"{root}/county_summary")
-    extract_offenders(scored, tickets, drivers_tbl, vehicles_tbl, as_of).write.mode(
-        "overwrite"
-    ).partitionBy("county").parquet(f"{root}/offender_extract")
+    write_extract(
+        extract_offenders(scored, tickets, drivers_tbl, vehicles_tbl, as_of), f"{root}/offender_extract"
+    )
 
     triggered = triggered_counts(driver_crossing_dates(scored), plate_crossing_dates(tickets), month)
 

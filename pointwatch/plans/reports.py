@@ -286,6 +286,16 @@ def extract_offenders(
     return as_subject(dv, "driver").unionByName(as_subject(pv, "plate"))
 
 
+def write_extract(extract: DataFrame, path: str, files_per_county: int = 16) -> None:
+    """Write one folder per county with at most `files_per_county` files each.
+
+    Records are spread by their number, so neither a large county nor one plate with
+    very many tickets is written by a single task.
+    """
+    spread = F.pmod(F.xxhash64("record_id"), F.lit(files_per_county))
+    extract.repartition("county", spread).write.mode("overwrite").partitionBy("county").parquet(path)
+
+
 def offender_extract(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     scored = scored_violations(spark, data_dir)
     tickets = merged_tickets(spark, data_dir)
@@ -293,7 +303,7 @@ def offender_extract(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     vehicles_tbl = build_vehicles_table(tickets, tables.vehicle_registry(spark, data_dir), as_of)
     extract = extract_offenders(scored, tickets, drivers_tbl, vehicles_tbl, as_of)
     out = job_dir(spark, "offender_extract")
-    extract.write.mode("overwrite").partitionBy("county").parquet(out)
+    write_extract(extract, out)
     return spark.read.schema(extract.schema).parquet(out).select(
         *SUBJECT_COLUMNS, "record_id", "record_date", "weight", "county"
     )

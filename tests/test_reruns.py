@@ -105,3 +105,11 @@ def test_a_failed_publish_keeps_the_old_output(spark, tmp_path, monkeypatch):
     exports.export_result(spark, "SELECT 2 AS n", "numbers", "parquet", out)
     assert spark.read.parquet(f"{out}/numbers.parquet").first().n == 2
     assert [r.n for r in spark.read.parquet(f"{out}/_previous/*").collect()] == [1]
+
+
+def test_extract_files_per_county_are_bounded(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).selectExpr("CAST(id AS string) AS record_id", "IF(id % 9 = 0, 'B', 'A') AS county")
+    reports.write_extract(rows, str(tmp_path / "x"), files_per_county=3)
+    assert spark.read.parquet(str(tmp_path / "x")).count() == 4000
+    for county in "AB":
+        assert 1 <= len(list((tmp_path / "x" / f"county={county}").glob("*.parquet"))) <= 3
