@@ -2,8 +2,8 @@
 
 Every page is read into text blocks, each under the path of its enclosing elements: tag
 names with their classes, digits taken out, so that pages of one template share paths.
-A page scores its containers by the text they hold outside links and votes for the best
-one.  Spark adds up the votes of each host, and every page is then read again at its
+A page scores its containers by the text they hold outside links and votes for the
+nearest one that holds the whole article, headline and introduction included.  Spark adds up the votes of each host, and every page is then read again at its
 host's winning path.  A page without that path, or without any text there, uses its own
 best container.
 
@@ -49,6 +49,10 @@ _CLOSES_PARAGRAPH = set(
 )
 _REPEATABLE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+WHOLE = {"article", "main"}  # elements that hold an article and nothing else
+
+_HEADLINE = re.compile(r"/h[1-6](?:\.[^/]*)?\Z")
+_PHRASE = re.compile(r"\S\s\S|\S{10}")  # more than a single short word
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*|[^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -128,7 +132,12 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str:
-    """The deepest path that still holds most of the page's text outside links."""
+    """The nearest path that holds the whole article.
+
+    The search starts from the deepest path with most of the page's text outside links.
+    An article or main element around it is taken whole, and the path is shortened until
+    headlines and running text beside it are inside, too.
+    """
     score: dict[str, int] = defaultdict(int)
     for path, text, linked in blocks:
         worth = max(0, len(text) - 2 * linked)
@@ -137,7 +146,14 @@ def best_container(blocks: list[tuple[str, str, int]]) -> str:
             score["/".join(steps[:k])] += worth
     most = max(score.values(), default=0)
     good = [p for p, s in score.items() if s and s >= 0.7 * most]
-    return max(good, key=lambda p: (p.count("/"), score[p], p), default="")
+    steps = max(good, key=lambda p: (p.count("/"), score[p], p), default="").split("/")
+    whole = [k for k, step in enumerate(steps, 1) if step.split(".")[0] in WHOLE]
+    steps = steps[: whole[-1]] if whole else steps
+    for path, text, linked in blocks:
+        if 2 * linked <= len(text) and (_HEADLINE.search(path) or _PHRASE.search(text)):
+            while not f"{path}/".startswith("/".join(steps) + "/"):
+                steps.pop()
+    return "/".join(steps)
 
 
 def text_at(blocks: list[tuple[str, str, int]], container: str | None) -> str:

@@ -21,6 +21,19 @@ def test_article_without_its_surroundings():
     )
 
 
+def test_headline_and_introduction_outside_the_body_element():
+    body = "<div class='body'><p>" + "A long story. " * 40 + "</p><p>Its end.</p></div>"
+    menu = "<div><a href='/'>Start page of this site</a></div>"
+    for page in (
+        f"<body>{menu}<article><h1>Head</h1><p>intro</p>{body}</article></body>",
+        f"<body>{menu}<div class='post'><h1 class='big'>Head</h1><p>intro</p>{body}</div></body>",
+        f"<body>{menu}<div class='post'><div><p>Head</p><p>intro</p><p>by someone</p></div>{body}</div></body>",
+    ):
+        blocks = html_text.text_blocks(page)
+        text = html_text.text_at(blocks, html_text.best_container(blocks))
+        assert text.startswith("Head\nintro\n") and text.endswith("story.\nIts end.")
+
+
 def test_odd_pages_do_not_break():
     for page in ("", "plain", "<", "<p", "<p>a<", "</div></p>x", "<b>" * 3000 + "deep", "<a href='x>y", "<script>", "&#xZZ; &amp"):
         blocks = html_text.text_blocks(page)
