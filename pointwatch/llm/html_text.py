@@ -8,8 +8,9 @@ host's winning path.  A page without that path, or without any text there, uses
 best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are left out wherever they stand, by their element or by a word of their class
-or id.  Character references are decoded, white space in a block becomes one space, and
+comments are left out wherever they stand, by their element or by a name in their class
+or id.  Such a name is a hint only: an article or main element, and one that holds most
+of the page's text outside links, is read all the same.  Character references are decoded, white space in a block becomes one space, and
 blocks are joined by line breaks.
 
 Null pages are empty, and so is their text.  Pages without a host vote among themselves.
@@ -35,12 +36,19 @@ BROADCAST_HOSTS = 200_000
 LEFT_OUT = set(
     "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split()
 )
-# Words in a class or id that mark something other than the article.
+# Names in a class or id that mark something other than the article.
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Reader comments can be longer than the article, so they count as it only if there is no other text.
+COMMENTS = set("comment comments disqus replies reply respond".split())
+# Words that say nothing of their own: "main-menu" is a menu, but "has-sidebar" is no sidebar.
+PLAIN = set(
+    "area bar block bottom box button buttons center container count first form global group inner item items last left link links list main outer "
+    "page primary right secondary section site slot text title top unit wrap wrapper".split()
+)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title".split())
@@ -58,21 +66,38 @@ _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))
 _CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's part of a path, and whether it is left out."""
+def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
+    """The element's part of a path, and the marks among its names."""
     if not attributes.strip():
-        return tag, tag in LEFT_OUT
+        return tag, set()
     names = " ".join("".join(m) for m in _NAMES.findall(attributes))
     classes = " ".join("".join(m) for m in _CLASS.findall(attributes))
-    words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
+    marks: set[str] = set()
+    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if words <= MARKS | PLAIN:
+            marks |= words & MARKS
     general = sorted({re.sub(r"\d+", "", c) for c in classes.split()} - {""})
-    return ".".join([tag, *general]), tag in LEFT_OUT or (tag not in ("html", "body") and not MARKS.isdisjoint(words))
+    return ".".join([tag, *general]), marks
 
 
 def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """(path, text, characters within links) of every block that isn't left out, in order."""
+    blocks, total, marked = _read(page, frozenset())
+    article = frozenset(at for at, (held, comments) in marked.items() if held and (held == total if comments else 2 * held > total))
+    return _read(page, article)[0] if article else blocks
+
+
+def _read(page: str, article: frozenset[int]) -> tuple[list[tuple[str, str, int]], int, dict[int, list]]:
+    """The blocks, the characters outside links, and how many of them each marked element holds.
+
+    Marked elements are known by their place in the page and left out unless in `article`.
+    With each goes whether its marks are those of reader comments.
+    """
     blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of blocks, left out
+    total, marked = 0, {}
+    # Tag, path of blocks, marked elements around; None in place of these where all is left out.
+    stack: list[tuple[str, str, tuple[int, ...] | None]] = [("", "", ())]
     parts: list[str] = []
     linked = 0
 
@@ -88,11 +113,17 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     while at < n:
         tag = _TAG.search(page, at)
         text = page[at : tag.start() if tag else n]
-        if text and not stack[-1][2]:
+        around = stack[-1][2]
+        if text and around is not None:
             text = html.unescape(text)
-            parts.append(text)
-            if any(s[0] == "a" for s in stack):
-                linked += len(text.strip())
+            in_link, length = any(s[0] == "a" for s in stack), len(text.strip())
+            if not in_link:
+                total += length
+                for k in around:
+                    marked[k][0] += length
+            if not around:
+                parts.append(text)
+                linked += length * in_link
         if not tag:
             break
         at = tag.end()
@@ -121,14 +152,18 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
                     break
                 if stack[i][0] not in INLINE and stack[i][0] != "p":
                     break
-        step, left_out = _step(name, tag[3])
+        step, marks = _step(name, tag[3])
         path = stack[-1][1] if name in INLINE else f"{stack[-1][1]}/{step}"
-        stack.append((name, path, left_out or stack[-1][2]))
+        around = None if name in LEFT_OUT else stack[-1][2]
+        if marks and around is not None and name not in ("html", "body", *WHOLE) and at not in article:
+            marked[at] = [0, not marks.isdisjoint(COMMENTS)]
+            around = (*around, at)
+        stack.append((name, path, around))
         if name in RAW:
             close = re.compile(rf"</{name}\b", re.I).search(page, at)
             at = close.start() if close else n
     end_block(stack[-1][1])
-    return blocks
+    return blocks, total, marked
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str:

@@ -34,6 +34,23 @@ def test_headline_and_introduction_outside_the_body_element():
         assert text.startswith("Head\nintro\n") and text.endswith("story.\nIts end.")
 
 
+def test_marked_names_are_hints():
+    story = "<h1>Head</h1><p>" + "A long story. " * 9 + "</p>"
+    around = "<div class='site-footer'>All rights reserved</div><div id='cookieNotice2'>We use cookies</div>"
+    remarks = "<ol class='comment-list'><li>" + "I disagree at length. " * 90 + "</ol>"
+    for page in (
+        f"<div class='content has-sidebar'>{story}<div class='sidebar'>More of this</div></div>{around}",
+        f"<article class='post category-social'>{story}</article>{around}{remarks}",
+        f"<div class='widget'><div class='widget-inner'>{story}</div></div>{around}",
+        f"<div class='post category-social'>{story}</div>" * 3 + around,
+        f"<article class='widget'>{story}</article>{around}{remarks}",
+    ):
+        blocks = html_text.text_blocks(f"<body>{page}</body>")
+        text = html_text.text_at(blocks, html_text.best_container(blocks))
+        assert set(text.split("\n")) == {"Head", ("A long story. " * 9).strip()}
+    assert html_text.text_blocks("<div class='comments'><p>All there is</p></div>")
+
+
 def test_odd_pages_do_not_break():
     for page in ("", "plain", "<", "<p", "<p>a<", "</div></p>x", "<b>" * 3000 + "deep", "<a href='x>y", "<script>", "&#xZZ; &amp"):
         blocks = html_text.text_blocks(page)
