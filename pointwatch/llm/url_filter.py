@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pointwatch.llm.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
-MIN_SUPPORT = 0.002
+MIN_SUPPORT = 2  # labelled addresses, however many there are
 MIN_CONFIDENCE = 0.6
 BROADCAST_RULES = 200_000  # index rows
 
@@ -65,11 +65,14 @@ def _tokens() -> Column:
     )
 
 
-def mine_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, support: int = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that go with blocking, from addresses (host, path, blocked)."""
     tokens = _tokens()
     baskets = labelled.select(F.when(F.col("blocked"), F.array_append(tokens, F.lit(_LABEL))).otherwise(tokens).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    rows = baskets.count()
+    # FP-growth takes a share and rounds its count up: half an address less hits `support` exactly.
+    share = min(1.0, (support - 0.5) / max(1, rows))
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=confidence).fit(baskets.where(F.lit(rows >= support)))
     found = model.associationRules.where(F.array_contains("consequent", _LABEL)).select(
         F.array_sort("antecedent").alias("tokens"), "confidence"
     )

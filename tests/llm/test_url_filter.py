@@ -28,7 +28,7 @@ def test_pages_follow_the_listed_rules(spark):
 def test_mined_rules_decide_the_rest(spark):
     # Made-up addresses: one host blocked in one language, one blocked throughout.
     rows = [(f"host{h}.net", f"/{lang}/{i}", h == 1 or (h == 2 and lang == "xx")) for h in range(4) for lang in ("xx", "yy") for i in range(20)]
-    mined = url_filter.mine_rules(spark.createDataFrame(rows, "host string, path string, blocked boolean"), 0.01, 0.9)
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "host string, path string, blocked boolean"), 2, 0.9)
     assert {tuple(r.tokens) for r in mined.collect()} == {("host:host1",), ("host:host2", "path:xx")}
     urls = ["http://HOST1.net/yy/7", "http://host2.net/xx/7?q", "http://host2.net/yy/7", "http://host2.net/yy/7", None, "nothing", "a://", "x://org", "x://org/"]
     docs = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id long, url string, host string")
@@ -37,3 +37,12 @@ def test_mined_rules_decide_the_rest(spark):
     assert out[4] == out[5] == out[6] == ("", "", None, "allow") and out[7][2] is None and out[8][2] == "org/"
     assert url_filter.judge(docs.limit(0), mined).count() == 0
     assert url_filter.judge(docs, url_filter.mine_rules(spark.createDataFrame(rows[:0], "host string, path string, blocked boolean"))).count() == 9
+
+
+def test_a_small_host_is_blocked_whatever_the_input_size(spark):
+    # Made-up addresses: one small host blocked throughout beside large ones that aren't.
+    small = [("small.net", f"/{i}", True) for i in range(3)] + [("single.net", "/1", True)]
+    for others in (10, 4000):
+        rows = small + [(f"host{i % 5}.net", f"/{i}", False) for i in range(others)]
+        mined = url_filter.mine_rules(spark.createDataFrame(rows, "host string, path string, blocked boolean"))
+        assert [r.tokens for r in mined.collect()] == [["host:small"]]
