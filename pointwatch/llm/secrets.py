@@ -2,11 +2,14 @@
 
 The patterns find assigned passwords and tokens, cloud access keys and long hexadecimal
 strings.  The random field tags tokens as the beginning, inside or outside of a secret.
-Its features are the token's shape, the neighbouring words and two facts about the whole
-text.  It learns from the patterns' own finds in a bounded, repeatable sample of texts
-(`SAMPLE_TEXTS`) and is decoded by Viterbi's algorithm.  Tokens without a digit and
-shorter than `LONG` characters are always outside, so a text is decoded run by run
-between them.  A tagged span counts as `tagged` unless it touches a pattern's find.
+Its features are the token's shape, the neighbouring words, two facts about the whole
+text and the token's place after a word that announces a secret.  It learns from the
+patterns' own finds in a bounded, repeatable sample of texts (`SAMPLE_TEXTS`) and is
+decoded by Viterbi's algorithm.  Announced tokens are learned and judged a second time
+by that place alone, so that secrets of any form are found, those of letters only
+included.  Plain words that are neither `LONG` nor announced are always outside, so a
+text is decoded run by run between them.  A tagged span counts as `tagged` unless it
+touches a pattern's find.
 
 Null texts are empty.  Spans count code points, the end exclusive.  Other columns pass
 through; an existing column with the output's name is replaced.
@@ -48,16 +51,25 @@ PATTERNS = [
 KINDS = [p[0] for p in PATTERNS]
 TAGGED = "tagged"
 
-_CANDIDATE = re.compile(rf"(?<!\S)(?=\S*[0-9]|\S{{{LONG}}})\S+")
+# Tokens with a digit, a capital after a small letter or a symbol, and long ones.
+_CANDIDATE = re.compile(rf"(?<!\S)(?=\S*[0-9]|\S{{{LONG}}}|\S*[a-z][A-Z]|(?=\S*[^\W_])\S*(?:[#$%&*+/<=>@\\^_|~]|\w[!?:]\w))\S+")
+# A word that announces a secret, and the tokens after it.
+_ANNOUNCED = re.compile(
+    r"""(?:password|passwd|passphrase|passcode|passkey|secret|token|credential|(?:api|access|private|secret)[\x20_-]?key|(?<![a-z])(?:pass|pwd|pw|pin))"""
+    r"""s?["']?\s*[:=]\s*(?=((?:\S+\s*){1,4}))""",
+    re.I,
+)
+_TOKEN = re.compile(r"\S+")
+_OWN = 10  # features of a token's form, exact neighbours and text, which come first
 _BEFORE, _AFTER = re.compile(r"(\S+)?\s+(\S+)\s+\Z"), re.compile(r"\s+(\S+)")
 _CONTEXT = 80  # characters searched for a neighbouring word
 Span = tuple[str, int, int]
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """What the patterns find, by start and then by kind."""
+def pattern_spans(text: str, values: bool = False) -> list[Span]:
+    """What the patterns find, by start and then by kind; with `values`, without the names before them."""
     found = [
-        (kind, *m.span())
+        (kind, *m.span(group if values else 0))
         for kind, pattern, group, least in PATTERNS
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
@@ -74,24 +86,33 @@ def _feature(name: str) -> int:
     return zlib.crc32(name.encode("utf-8", "replace")) & ((1 << BITS) - 1)
 
 
+_NEXT = _feature("announced=0")
+
+
 def token_runs(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int]]]]:
     """Runs of neighbouring candidate tokens: their spans and features."""
-    matches = list(_CANDIDATE.finditer(text))
-    if not matches:
+    announced: dict[int, int] = {}  # start of a token: its place after the announcing word
+    found = {m.start(): m.end() for m in _CANDIDATE.finditer(text)}
+    for a in _ANNOUNCED.finditer(text):
+        for place, m in enumerate(_TOKEN.finditer(text, *a.span(1))):
+            if m.start() == 0 or text[m.start() - 1].isspace():
+                announced[m.start()] = place
+                found[m.start()] = m.end()
+    if not found:
         return
+    matches = sorted(found.items())
     about = [f"many={min(3, len(matches) * 200 // (len(text) + 1))}", f"assigns={'=' in text}"]
     spans: list[tuple[int, int]] = []
     rows: list[list[int]] = []
-    for m in matches:
-        if spans and text[spans[-1][1] : m.start()].strip():
+    for start, end in matches:
+        if spans and text[spans[-1][1] : start].strip():
             yield spans, rows
             spans, rows = [], []
-        before = _BEFORE.search(text, max(0, m.start() - _CONTEXT), m.start())
-        after = _AFTER.match(text, m.end(), m.end() + _CONTEXT)
-        token = m.group()
+        before = _BEFORE.search(text, max(0, start - _CONTEXT), start)
+        after = _AFTER.match(text, end, end + _CONTEXT)
+        token = text[start:end]
         inner = token.strip("\"'.,;:()[]{}|")
         features = [
-            "bias",
             f"shape={_shape(inner)}",
             f"length={min(12, len(inner) // 4)}",
             f"letters={any(map(str.isalpha, inner))}",
@@ -101,8 +122,10 @@ def token_runs(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int
             f"before2={before[1].lower() if before and before[1] else ''}",
             f"after={after[1].lower()[:12] if after else ''}",
             *about,
+            "bias",
+            f"announced={announced.get(start)}",
         ]
-        spans.append(m.span())
+        spans.append((start, end))
         rows.append([_feature(f) for f in features])
     yield spans, rows
 
@@ -188,25 +211,30 @@ def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> TokenTagger:
         for frame in frames:
             found = []
             for text in frame["text"].drop_duplicates():
-                base = pattern_spans(text)
+                base = pattern_spans(text, values=True)
                 found += [(rows, tags, max(tags) > 0) for spans, rows in token_runs(text) for tags in [_tags(spans, base)]]
             yield pd.DataFrame({k: pd.Series([f[i] for f in found], dtype=object) for i, k in enumerate(("features", "tags", "secret"))})
 
     found = sample.mapInPandas(runs, "features array<array<int>>, tags array<int>, secret boolean")
     picked = found.distinct().orderBy(F.desc("secret"), F.xxhash64("features")).limit(MAX_RUNS).collect()
-    return TokenTagger.untrained().fit([([list(r) for r in p.features], list(p.tags)) for p in picked])
+    # Every run twice: with all features, and by announcing words alone.
+    return TokenTagger.untrained().fit([([list(r[k:]) for r in p.features], list(p.tags)) for p in picked for k in (0, _OWN)])
 
 
 def tagged_spans(tagger: TokenTagger, text: str, base: list[Span]) -> list[Span]:
     """Spans that the tagger adds to the patterns' finds."""
     out: list[Span] = []
     for spans, rows in token_runs(text):
-        for (a, b), tag in zip(spans, tagger.decode(rows)):
-            if tag == BEGIN:
-                out.append((TAGGED, a, b))
-            elif tag == INSIDE:
-                out[-1] = (TAGGED, out[-1][1], b)
-    return [s for s in out if not any(t[1] < s[2] and s[1] < t[2] for t in base)]
+        for first in (0, _OWN) if any(_NEXT in r for r in rows) else (0,):
+            found: list[Span] = []
+            for (a, b), tag in zip(spans, tagger.decode([r[first:] for r in rows])):
+                if tag == BEGIN:
+                    found.append((TAGGED, a, b))
+                elif tag == INSIDE:
+                    found[-1] = (TAGGED, found[-1][1], b)
+            known = [*base, *out]
+            out += [s for s in found if not any(t[1] < s[2] and s[1] < t[2] for t in known)]
+    return out
 
 
 def find_secrets(docs: DataFrame, tagger: TokenTagger) -> DataFrame:

@@ -60,3 +60,16 @@ def test_tagger_learns_new_forms_and_odd_rows(spark):
     assert [s.kind for r in out if r.text and "credential" in r.text for s in r.secrets] == [secrets.TAGGED]
     assert all(not r.secrets for r in out if not r.text or "page" in r.text or "only" in r.text)
     assert secrets.secret_report(docs.limit(0), secrets.train(docs.limit(0))).count() == 0
+
+
+def test_secrets_made_of_letters_only(spark):
+    model = secrets.train(spark.read.parquet(f"{sf_dir('0.01')}/documents.parquet").select("doc_id", "text"))
+    for text, secret in (
+        ("Log in, passphrase: CorrectHorse and go on", "CorrectHorse"),
+        ("then set pwd = SwordFish for the server", "SwordFish"),
+        ("the passcode: sesame opens it", "sesame"),
+    ):
+        found = secrets.tagged_spans(model, text, secrets.pattern_spans(text))
+        assert [text[a:b] for _, a, b in found] == [secret]
+    for text in ("My iPhone and the well-known McDonald sign", "The secret is out", "words only"):
+        assert secrets.tagged_spans(model, text, []) == []
