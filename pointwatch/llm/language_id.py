@@ -109,8 +109,8 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> di
     `rows_per_language`, and the same ones on every run.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    rows = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(rows)
+    texts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    languages = sorted(texts)
     families = {x: family_of(x) for x in languages}
     pairs = [(a, b, [(x, f) for x, f in families.items() if f in (a, b)]) for a, b in combinations(sorted(set(families.values())), 2)]
     pairs += [(a, b, [(a, a), (b, b)]) for a, b in combinations(languages, 2) if families[a] == families[b]]
@@ -122,7 +122,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> di
         [(x, a, b, side) for a, b, members in pairs for x, side in members], "lang string, one string, other string, side string"
     )
     share = F.lit(0.0)
-    for x, n in rows.items():
+    for x, n in texts.items():
         share = F.when(F.col("lang") == x, rows_per_language / n).otherwise(share)
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
     fitted = sample.join(F.broadcast(sides), "lang").groupBy("one", "other").applyInPandas(

@@ -40,3 +40,11 @@ def test_documents_without_letters_go(spark):
     kept = language_id.keep_known(docs)
     assert kept.columns == docs.columns and kept.count() == 41
     assert language_id.keep_known(docs.drop("lang").selectExpr("*", "CAST(NULL AS string) AS lang")).count() == 43
+
+
+def test_copies_do_not_crowd_out_other_texts(spark):
+    # Made-up texts: one of each language's is repeated many times.
+    rows = [(f"{word} {i:b} {word}".replace("0", "o").replace("1", "l"), lang) for lang, word in (("en", "the house"), ("fr", "les maisons")) for i in range(40)]
+    rows += [("zzz", lang) for lang in ("en", "fr") for _ in range(20000)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), 30)
+    assert [language_id.predict_text(model, t)[0] for t in ("the house", "les maisons")] == ["en", "fr"]
