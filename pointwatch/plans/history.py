@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointwatch.functions.dates import as_date, previous_month_end, utc_date
@@ -18,7 +18,7 @@ from pointwatch.plans.feeds import (
     scored_violations,
 )
 from pointwatch.plans.plates import plate_totals
-from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, PREVIOUS_AS_OF, PREVIOUS_MAX_BATCH
+from pointwatch.rules import AS_OF, DRIVER_RULE, PLATE_RULE, PREVIOUS_AS_OF, PREVIOUS_MAX_BATCH, Rule
 
 SUBJECT_COLUMNS = ["kind", "license_id", "plate_state", "plate"]
 
@@ -479,3 +479,69 @@ WHERE kind = 'driver' AND exit_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-
 UNION ALL
 SELECT 'plate', count(DISTINCT (plate_state, plate)) FROM x
 WHERE kind = 'plate' AND exit_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'"""
+
+
+AGAIN_MONTHS = (3, 6, 12)
+
+
+def entries_with_next_record(records: DataFrame, rule: Rule) -> DataFrame:
+    """keys..., crossing_date, next_day: each list entry and the subject's next offence day, if any."""
+    offence_days = timeline.change_points(records, rule).filter(F.col("day_records") > 0)
+    following = F.lead("day").over(Window.partitionBy(*rule.keys).orderBy("day"))
+    enters = (F.col("total") >= rule.threshold) & (F.col("prev_total") < rule.threshold)
+    return offence_days.withColumn("next_day", following).filter(enters).select(
+        *rule.keys, F.col("day").alias("crossing_date"), "next_day"
+    )
+
+
+def reoffending(records: DataFrame, rule: Rule, as_of: str) -> DataFrame:
+    """kind, entry_month, entries and, per span of months, how many of them were followed by a record.
+
+    A span that was not over by `as_of` for every entry of the month is null.
+    """
+    end = as_date(as_of)
+    entries = entries_with_next_record(records, rule).filter(F.col("crossing_date") <= end)
+    again = {
+        m: F.count_if(F.coalesce(F.col("next_day") <= F.add_months("crossing_date", m), F.lit(False)))
+        for m in AGAIN_MONTHS
+    }
+    month = F.trunc("crossing_date", "month").cast("date").alias("entry_month")
+    counts = entries.groupBy(month).agg(
+        F.count(F.lit(1)).alias("entries"), *[n.alias(f"again_{m}m") for m, n in again.items()]
+    )
+    return counts.select(
+        F.lit(rule.kind).alias("kind"), "entry_month", "entries",
+        *[F.when(F.add_months(F.last_day("entry_month"), m) <= end, F.col(f"again_{m}m")).alias(f"again_{m}m") for m in again],
+    )
+
+
+def reoffending_after_entry(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How many drivers and plates offend again within 3, 6 and 12 months of entering the list."""
+    return reoffending(scored_violations(spark, data_dir), DRIVER_RULE, as_of).unionByName(
+        reoffending(merged_tickets(spark, data_dir), PLATE_RULE, as_of)
+    )
+
+
+def _again_sql() -> str:
+    parts = []
+    for kind, crossed, records, keys, date in [
+        ("driver", "dx", "scored_violations", ["license_id"], "violation_date"),
+        ("plate", "px", "merged_tickets", ["plate_state", "plate"], "issue_date"),
+    ]:
+        same = " AND ".join(f"r.{k} = x.{k}" for k in keys)
+        counts = ", ".join(
+            f"CASE WHEN CAST(last_day(entry_month) + INTERVAL {m} MONTH AS DATE) <= DATE '2025-11-30' "
+            f"THEN count(*) FILTER (EXISTS (SELECT 1 FROM {records} r WHERE {same} AND r.{date} > x.crossing_date "
+            f"AND r.{date} <= CAST(x.crossing_date + INTERVAL {m} MONTH AS DATE))) END AS again_{m}m"
+            for m in AGAIN_MONTHS
+        )
+        parts.append(
+            f"SELECT '{kind}' AS kind, CAST(date_trunc('month', x.crossing_date) AS DATE) AS entry_month, count(*) AS entries, "
+            f"{counts} FROM {crossed} x WHERE x.crossing_date <= DATE '2025-11-30' GROUP BY entry_month"
+        )
+    return f"""WITH dx AS ({DRIVER_CROSSINGS_SQL}), px AS ({PLATE_CROSSINGS_SQL}),
+{SCORED_VIOLATIONS_SQL}, {MERGED_TICKETS_SQL}
+{parts[0]} UNION ALL {parts[1]}"""
+
+
+REOFFENDING_AFTER_ENTRY_SQL = _again_sql()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pointwatch.sources.files import detect_format, file_stem, path_exists, read_path
+from pointwatch.sources.files import CSV_OPTIONS, JSON_OPTIONS, detect_format, file_stem, path_exists, read_path
 
 REPORT_SCHEMA = "table_name string, path string, status string, table_type string"
 
@@ -46,6 +46,50 @@ def register_views(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+PATTERN_OPTIONS = {
+    "parquet": {},
+    "csv": CSV_OPTIONS | {"multiLine": "true", "enforceSchema": "false"},
+    "json": JSON_OPTIONS,
+}
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_patterns(
+    spark: SparkSession, patterns: dict[str, str], schemas: dict[str, StructType] | None = None
+) -> DataFrame:
+    """Name every file pattern in the catalog, for all sessions and for files still to come.
+
+    Each name becomes a catalog view that lists its files again on every use.  It lives as
+    long as the catalog: beyond the application with a metastore, else until it ends.
+    Registering a name again replaces its earlier meaning; a pattern that matches no file
+    gives no table and is reported as 'no_files'.  A table of that name, which holds data
+    of its own, is never replaced: Spark raises an error, as it does for names with other
+    characters than letters, digits and _.  `schemas` gives columns their
+    types; without it, CSV columns are text.  Returns (table_name, pattern, status).
+    """
+    report = []
+    for name, pattern in patterns.items():
+        fmt = detect_format(pattern)
+        if fmt is None:
+            raise ValueError(f"{pattern} does not end in the suffix of a known format")
+        if not path_exists(spark, pattern):
+            spark.sql(f"DROP VIEW IF EXISTS {quote_name(name)}")
+            report.append(Row(table_name=name, pattern=pattern, status="no_files"))
+            continue
+        schema = (schemas or {}).get(name)
+        columns = "*" if schema is None else ", ".join(
+            f"CAST({quote_name(f.name)} AS {f.dataType.simpleString()}) AS {quote_name(f.name)}" for f in schema.fields
+        )
+        options = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in PATTERN_OPTIONS[fmt].items())
+        source = f"{fmt}.{quote_name(pattern)}" + (f" WITH ({options})" if options else "")
+        spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS SELECT {columns} FROM {source}")
+        report.append(Row(table_name=name, pattern=pattern, status="registered"))
+    return spark.createDataFrame(report, "table_name string, pattern string, status string")
+
+
 def list_tables(spark: SparkSession, names: list[str] | None = None) -> DataFrame:
     """(table_name, table_type) of the session's tables, optionally only those named.
 

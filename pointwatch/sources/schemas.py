@@ -69,6 +69,18 @@ VEHICLE_REGISTRY = T.StructType(
     ]
 )
 
+OWNERSHIP_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("plate_state", T.StringType()),
+        T.StructField("plate", T.StringType()),
+        T.StructField("owner_license_id", T.StringType()),
+        T.StructField("operator_license_id", T.StringType()),
+        T.StructField("effective_on", T.DateType()),
+        T.StructField("recorded_at", T.TimestampType()),
+    ]
+)
+
 CAMERA_SITES = T.StructType(
     [
         T.StructField("camera_id", T.StringType()),
@@ -86,6 +98,7 @@ TABLE_SCHEMAS = {
     "point_schedule": POINT_SCHEDULE,
     "driver_registry": DRIVER_REGISTRY,
     "vehicle_registry": VEHICLE_REGISTRY,
+    "ownership_changes": OWNERSHIP_CHANGES,
     "camera_sites": CAMERA_SITES,
 }
 

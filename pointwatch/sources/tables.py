@@ -42,3 +42,7 @@ def vehicle_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def camera_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "camera_sites")
+
+
+def ownership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ownership_changes")

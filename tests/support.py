@@ -15,6 +15,7 @@ PROJECT_TABLES = [
     "point_schedule",
     "driver_registry",
     "vehicle_registry",
+    "ownership_changes",
     "camera_sites",
 ]
 

@@ -12,10 +12,13 @@ from pointwatch.plans import (
     history,
     insights,
     monthly,
+    ownership,
     plates,
     quality,
+    recovery,
     reports,
     upserts,
+    withdrawals,
 )
 from tests.support import compare_frames, duckdb_result, sf_dir
 
@@ -80,6 +83,11 @@ CASES = {
     "upsert_camera_tickets": (upserts.upsert_camera_tickets, upserts.UPSERT_CAMERA_TICKETS_SQL),
     "upsert_violations": (upserts.upsert_violations, upserts.UPSERT_VIOLATIONS_SQL),
     "driver_vehicle_groups": (groups.driver_vehicle_groups, groups.DRIVER_VEHICLE_GROUPS_SQL),
+    "ownership_periods": (ownership.ownership_periods, ownership.OWNERSHIP_PERIODS_SQL),
+    "owner_ticket_report": (ownership.owner_ticket_report, ownership.OWNER_TICKET_REPORT_SQL),
+    "withdraw_delivery": (withdrawals.withdraw_delivery, withdrawals.WITHDRAW_DELIVERY_SQL),
+    "recover_offence_codes": (recovery.recover_offence_codes, recovery.RECOVER_OFFENCE_CODES_SQL),
+    "reoffending_after_entry": (history.reoffending_after_entry, history.REOFFENDING_AFTER_ENTRY_SQL),
     "monthly_monitoring_run": (monthly.monthly_monitoring_run, monthly.MONTHLY_MONITORING_RUN_SQL),
 }
 
