@@ -17,6 +17,8 @@ PROJECT_TABLES = [
     "vehicle_registry",
     "ownership_changes",
     "camera_sites",
+    "documents",
+    "conversations",
 ]
 
 
