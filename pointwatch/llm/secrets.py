@@ -7,8 +7,9 @@ text and the token's place after a word that announces a secret.  It learns from
 patterns' own finds in a bounded, repeatable sample of texts (`SAMPLE_TEXTS`) and is
 decoded by Viterbi's algorithm.  Announced tokens are learned and judged a second time
 by that place alone, so that secrets of any form are found, those of letters only
-included.  Plain words that are neither `LONG` nor announced are always outside, so a
-text is decoded run by run between them.  A tagged span counts as `tagged` unless it
+included; `COMMON` words such as "the" are not taken for announced ones.  Plain words that
+are neither `LONG` nor announced are always outside, so a text is decoded run by run
+between them.  A tagged span counts as `tagged` unless it
 touches a pattern's find.
 
 Null texts are empty.  Spans count code points, the end exclusive.  Other columns pass
@@ -20,6 +21,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -51,27 +53,57 @@ PATTERNS = [
 KINDS = [p[0] for p in PATTERNS]
 TAGGED = "tagged"
 
-# Tokens with a digit, a capital after a small letter or a symbol, and long ones.
-_CANDIDATE = re.compile(rf"(?<!\S)(?=\S*[0-9]|\S{{{LONG}}}|\S*[a-z][A-Z]|(?=\S*[^\W_])\S*(?:[#$%&*+/<=>@\\^_|~]|\w[!?:]\w))\S+")
+# Where a word may begin that the first pattern or `_ANNOUNCED` starts with.
+ASSIGNING = ("passw", "secret", "token", "api")
+ANNOUNCING = ("pass", "secret", "token", "credential", "api", "access", "private", "pwd", "pw", "pin")
 # A word that announces a secret, and the tokens after it.
 _ANNOUNCED = re.compile(
     r"""(?:password|passwd|passphrase|passcode|passkey|secret|token|credential|(?:api|access|private|secret)[\x20_-]?key|(?<![a-z])(?:pass|pwd|pw|pin))"""
     r"""s?["']?\s*[:=]\s*(?=((?:\S+\s*){1,4}))""",
     re.I,
 )
+# Function words that may follow such a word and a colon in prose, in English, German, French and Spanish.
+COMMON = frozenset(
+    """a all an and any are as at be but by can for from here how if in is it its may must never no none not of on one
+    only or our see so that the then there these this those to use was we what when where which who why will with yes
+    yet you your
+    aber das der die ein eine es ist kein keine nicht oder und wie wir
+    aucun c'est et la le les nous ou pas pour un une
+    el los las es con del ninguno para por que se sin una uno y""".split()
+)
 _TOKEN = re.compile(r"\S+")
 _OWN = 10  # features of a token's form, exact neighbours and text, which come first
-_BEFORE, _AFTER = re.compile(r"(\S+)?\s+(\S+)\s+\Z"), re.compile(r"\s+(\S+)")
-_CONTEXT = 80  # characters searched for a neighbouring word
 Span = tuple[str, int, int]
 
 
+def _matches_at(pattern: re.Pattern, text: str, starts: tuple[str, ...]) -> Iterator[re.Match]:
+    """What `pattern.finditer` finds when every match begins with one of `starts` in either case.
+
+    Searching for plain strings first is many times faster than trying the pattern everywhere.
+    """
+    low = text.lower()
+    if len(low) != len(text):  # a few letters grow when lower-cased
+        yield from pattern.finditer(text)
+        return
+    places = set()
+    for word in starts:
+        at = low.find(word)
+        while at >= 0:
+            places.add(at)
+            at = low.find(word, at + 1)
+    end = 0
+    for at in sorted(places):
+        if at >= end and (m := pattern.match(text, at)):
+            yield m
+            end = m.end()
+
+
 def pattern_spans(text: str, values: bool = False) -> list[Span]:
     """What the patterns find, by start and then by kind; with `values`, without the names before them."""
     found = [
         (kind, *m.span(group if values else 0))
         for kind, pattern, group, least in PATTERNS
-        for m in pattern.finditer(text)
+        for m in (_matches_at(pattern, text, ASSIGNING) if group else pattern.finditer(text))
         if m.end(group) - m.start(group) >= least
     ]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -82,52 +114,93 @@ def _shape(token: str) -> str:
     return kinds if len(kinds) <= 8 else f"mixed{min(len(kinds) // 8, 4)}"
 
 
+@lru_cache(maxsize=1 << 16)
 def _feature(name: str) -> int:
     return zlib.crc32(name.encode("utf-8", "replace")) & ((1 << BITS) - 1)
 
 
 _NEXT = _feature("announced=0")
+SPACE, DIGIT, SMALL, CAPITAL, SYMBOL, LETTER, WORD, MARK = (1 << k for k in range(8))
+
+
+@lru_cache(maxsize=1)
+def _classes() -> np.ndarray:
+    """The classes of every character, as bits."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for code in range(0x110000):
+        c = chr(code)
+        kinds[code] = c.isspace() * SPACE | c.isalnum() * (LETTER | WORD)
+    for kind, members in (
+        (DIGIT, "0123456789"), (SMALL, "abcdefghijklmnopqrstuvwxyz"), (CAPITAL, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+        (SYMBOL, r"#$%&*+/<=>@\^_|~"), (WORD, "_"), (MARK, "!?:"),
+    ):
+        kinds[[ord(c) for c in members]] |= kind
+    return kinds
+
+
+def candidate_tokens(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every token, and whether its form makes it a candidate.
+
+    Candidates have a digit, a capital after a small letter or `LONG` characters, or a
+    letter and a symbol, where a mark between two letters counts as one.
+    """
+    kinds = _classes()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    blank = np.concatenate(([True], kinds & SPACE > 0, [True]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, ends, np.zeros(0, bool)
+    strong, odd = kinds & DIGIT > 0, kinds & SYMBOL > 0
+    strong[:-1] |= (kinds[:-1] & SMALL > 0) & (kinds[1:] & CAPITAL > 0)
+    odd[1:-1] |= (kinds[1:-1] & MARK > 0) & (kinds[:-2] & kinds[2:] & WORD > 0)
+
+    def holds(flags: np.ndarray) -> np.ndarray:
+        return np.logical_or.reduceat(flags, starts)
+
+    return starts, ends, holds(strong) | (ends - starts >= LONG) | (holds(odd) & holds(kinds & LETTER > 0))
+
+
+@lru_cache(maxsize=1 << 14)
+def _form(token: str) -> tuple[int, ...]:
+    """Features of what a token looks like."""
+    inner = token.strip("\"'.,;:()[]{}|")
+    return tuple(map(_feature, (
+        f"shape={_shape(inner)}", f"length={min(12, len(inner) // 4)}", f"letters={any(map(str.isalpha, inner))}",
+        f"variety={min(6, len(set(inner)) // 3)}", f"quoted={token[0] in chr(34) + chr(39)}",
+    )))
 
 
 def token_runs(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int]]]]:
     """Runs of neighbouring candidate tokens: their spans and features."""
-    announced: dict[int, int] = {}  # start of a token: its place after the announcing word
-    found = {m.start(): m.end() for m in _CANDIDATE.finditer(text)}
-    for a in _ANNOUNCED.finditer(text):
+    starts, ends, chosen = candidate_tokens(text)
+    announced: dict[int, int] = {}  # number of a token: its place after the announcing word
+    for a in _matches_at(_ANNOUNCED, text, ANNOUNCING):
         for place, m in enumerate(_TOKEN.finditer(text, *a.span(1))):
-            if m.start() == 0 or text[m.start() - 1].isspace():
-                announced[m.start()] = place
-                found[m.start()] = m.end()
-    if not found:
+            number = int(np.searchsorted(starts, m.start()))
+            whole = number < len(starts) and starts[number] == m.start()
+            if whole and not (place == 0 and m[0].strip("\"'.,;:()").lower() in COMMON):
+                announced[number] = place
+            elif place == 0:
+                break  # prose, or the middle of a token
+    chosen[list(announced)] = True
+    numbers = np.flatnonzero(chosen)
+    if not len(numbers):
         return
-    matches = sorted(found.items())
-    about = [f"many={min(3, len(matches) * 200 // (len(text) + 1))}", f"assigns={'=' in text}"]
-    spans: list[tuple[int, int]] = []
-    rows: list[list[int]] = []
-    for start, end in matches:
-        if spans and text[spans[-1][1] : start].strip():
-            yield spans, rows
-            spans, rows = [], []
-        before = _BEFORE.search(text, max(0, start - _CONTEXT), start)
-        after = _AFTER.match(text, end, end + _CONTEXT)
-        token = text[start:end]
-        inner = token.strip("\"'.,;:()[]{}|")
-        features = [
-            f"shape={_shape(inner)}",
-            f"length={min(12, len(inner) // 4)}",
-            f"letters={any(map(str.isalpha, inner))}",
-            f"variety={min(6, len(set(inner)) // 3)}",
-            f"quoted={token[0] in chr(34) + chr(39)}",
-            f"before={before[2].lower() if before else ''}",
-            f"before2={before[1].lower() if before and before[1] else ''}",
-            f"after={after[1].lower()[:12] if after else ''}",
-            *about,
-            "bias",
-            f"announced={announced.get(start)}",
+    about = [_feature(f"many={min(3, len(numbers) * 200 // (len(text) + 1))}"), _feature(f"assigns={'=' in text}"), _feature("bias")]
+
+    def token(k: int) -> str:
+        return text[starts[k] : ends[k]] if 0 <= k < len(starts) else ""
+
+    for run in np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1):
+        spans = list(zip(starts[run].tolist(), ends[run].tolist()))
+        yield spans, [
+            [
+                *_form(text[a:b]), _feature("before=" + token(k - 1).lower()[-LONG:]),
+                _feature("before2=" + token(k - 2).lower()[-LONG:]), _feature("after=" + token(k + 1).lower()[:12]),
+                *about, _feature(f"announced={announced.get(k)}"),
+            ]
+            for k, (a, b) in zip(run.tolist(), spans)
         ]
-        spans.append((start, end))
-        rows.append([_feature(f) for f in features])
-    yield spans, rows
 
 
 class TokenTagger:
@@ -143,7 +216,7 @@ class TokenTagger:
         return cls(np.zeros((1 << BITS, 3)), moves)
 
     def scores(self, rows: list[list[int]]) -> np.ndarray:
-        return np.array([self.weights[r].sum(0) for r in rows])
+        return np.add.reduceat(self.weights[np.concatenate(rows)], np.cumsum([0, *map(len, rows[:-1])]))
 
     def decode(self, rows: list[list[int]]) -> list[int]:
         """The likeliest tags of a run (Viterbi)."""
@@ -185,9 +258,11 @@ class TokenTagger:
             for k in order.permutation(len(runs)):
                 rows, tags = runs[k]
                 by_tag, by_move = self.gradient(rows, tags)
-                for r, g in zip(rows, by_tag):
-                    moved[r] += g * g
-                    self.weights[r] += 0.3 * g / np.sqrt(moved[r]) - 1e-5 * self.weights[r]
+                used, where = np.unique(np.concatenate(rows), return_inverse=True)
+                total = np.zeros((len(used), 3))
+                np.add.at(total, where, np.repeat(by_tag, list(map(len, rows)), axis=0))
+                moved[used] += total**2
+                self.weights[used] += 0.3 * total / np.sqrt(moved[used]) - 1e-5 * self.weights[used]
                 turned += by_move**2
                 self.moves += 0.3 * by_move / np.sqrt(turned)
         return self

@@ -73,3 +73,28 @@ def test_secrets_made_of_letters_only(spark):
         assert [text[a:b] for _, a, b in found] == [secret]
     for text in ("My iPhone and the well-known McDonald sign", "The secret is out", "words only"):
         assert secrets.tagged_spans(model, text, []) == []
+
+
+def test_prose_about_secrets_is_left_alone(spark):
+    """Words after a colon are no secrets when they are plain prose."""
+    model = secrets.train(spark.read.parquet(f"{sf_dir('0.01')}/documents.parquet").select("doc_id", "text"))
+    prose = [
+        "A token: the smallest unit of text.", "PIN: none yet", "The secret: you need no secret at all.",
+        "Password: not set.", "Our secret = a good night's sleep", "The pass: on foot it takes an hour", "Token: see above",
+    ]
+    wrong = [text for text in prose if secrets.tagged_spans(model, text, secrets.pattern_spans(text))]
+    assert wrong == []
+
+
+def test_candidates_and_quick_search_match_the_plain_patterns():
+    pieces = ["token", "TOKEN ", "İ", "api_key=", "secret", ":", "aB", "a?b", "_", "#x", "é!é", "9", "x" * 24, " ", " ", "\n", "pin:", "Pass: "]
+    pick = np.random.default_rng(6)
+    form = re.compile(
+        r"(?<!\S)(?=\S*[0-9]|\S{24}|\S*[a-z][A-Z]|(?=\S*[^\W_])\S*(?:[#$%&*+/<=>@\\^_|~]|\w[!?:]\w))\S+"
+    )
+    for _ in range(3000):
+        text = "".join(pick.choice(pieces, pick.integers(0, 14)))
+        starts, ends, chosen = secrets.candidate_tokens(text)
+        assert list(zip(starts[chosen], ends[chosen])) == [m.span() for m in form.finditer(text)]
+        for pattern, begins in ((secrets.PATTERNS[0][1], secrets.ASSIGNING), (secrets._ANNOUNCED, secrets.ANNOUNCING)):
+            assert [m.span() for m in secrets._matches_at(pattern, text, begins)] == [m.span() for m in pattern.finditer(text)]
