@@ -5,7 +5,8 @@ as overlapping chunks, each from its own first character.  Neighbouring chunks a
 stitched at the first boundary that both found inside their overlap: from there on
 their pre-tokens agree, because the split pattern looks only ahead.  The pieces
 between the stitches are encoded one by one, which bounds memory for texts of any
-length and gives the ids of the whole text.  Decoding joins the raw bytes of the ids.
+length and gives the ids of the whole text.  Very long runs of white space are cut out
+first: the pattern would look ahead from each of their characters.  Decoding joins the raw bytes of the ids.
 
 Null texts encode to no tokens and decode to empty bytes.  Rows are independent, so
 repeated rows repeat their result and every other column passes through; an existing
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +33,11 @@ from pointwatch.llm.tables import read_table
 # Split pattern of the public byte-level BPE vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# The characters that the pattern's `\s` stands for, in runs longer than `LONG_BLANK`.
+LONG_BLANK = 1_000
+_BLANK_RUN = re.compile(
+    "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANK
+)
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 
@@ -81,11 +88,22 @@ def piece_starts(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[
 
 
 def encode_text(encoder: tiktoken.Encoding, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:
-    cuts = [*piece_starts(text, chunk, overlap), len(text)]
-    parts = [np.array(encoder.encode_ordinary(text[a:b]), np.int32) for a, b in zip(cuts, cuts[1:])]
+    parts, at = [], 0
+    for blank in _BLANK_RUN.finditer(text):
+        # The last blank before a word is split off on its own or belongs to the word.
+        end = blank.end() if blank.end() == len(text) else blank.end() - 1
+        parts += _encode_pieces(encoder, text[at : blank.start()], chunk, overlap)
+        parts.append(np.array(encoder._encode_single_piece(text[blank.start() : end]), np.int32))
+        at = end
+    parts += _encode_pieces(encoder, text[at:], chunk, overlap)
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
+def _encode_pieces(encoder: tiktoken.Encoding, text: str, chunk: int, overlap: int) -> list[np.ndarray]:
+    cuts = [*piece_starts(text, chunk, overlap), len(text)]
+    return [np.array(encoder.encode_ordinary(text[a:b]), np.int32) for a, b in zip(cuts, cuts[1:])]
+
+
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "token_ids") -> DataFrame:
     """`docs` with the token ids of each whole text in an array column."""
 
