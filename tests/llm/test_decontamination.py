@@ -72,5 +72,22 @@ def test_filter_keeps_columns_and_clean_documents(spark, monkeypatch):
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "x red big apple y"), (2, "apple " + "x " * 9 + "red")], "doc_id long, text string")
     windows = d.benchmark_windows(spark.createDataFrame([(1, "red apple")], "item_id long, text string"))
-    assert {(r.doc_id, r.exact) for r in d.find_windows(docs, windows, slack=2).collect()} == {(1, False)}
+    keys = {r.key: r.doc_id for r in docs.selectExpr("doc_id", "xxhash64(text) AS key").collect()}
+    assert {(keys[r.text_key], r.exact) for r in d.find_windows(docs, windows, slack=2).collect()} == {(1, False)}
     assert d.find_windows(docs, windows).count() == 0
+
+
+def test_letters_that_depend_on_their_neighbours(spark):
+    """A Greek sigma is lower-cased by its place in the text; windows are found all the same."""
+    docs = [(1, "x y a1 b2 c3 d4 ΟΔΟΣ.Α z"), (2, "a1 b2 c3 d4 οδος"), (3, "A1 B2 C3 D4 ΟΔΟΣ"), (4, "İ a1 b2 c3 d4 ΟΔΟΣ")]
+    items = [(1, "a1 b2 c3 d4 ΟΔΟΣ")]
+    got = result(spark, docs, items)
+    assert got == brute_force(docs, items) and [r[2] for r in got] == [5, 0, 5, 5]
+
+
+def test_many_copies_and_a_long_text(spark):
+    """Copies share their postings; a long text with the passage in many places is searched once."""
+    passage = "alpha beta gamma delta " * 5
+    docs = [(i, f"start {passage} end") for i in range(300)] + [(999, ("filler words here " * 50 + passage) * 100)]
+    items = [(1, passage), (2, "alpha beta")]
+    assert result(spark, docs, items) == brute_force(docs, items)
