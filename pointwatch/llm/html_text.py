@@ -3,14 +3,17 @@
 Every page is read into text blocks, each under the path of its enclosing elements: tag
 names with their classes, digits taken out, so that pages of one template share paths.
 A page scores its containers by the text they hold outside links and votes for the
-nearest one that holds the whole article, headline and introduction included.  Spark adds up the votes of each host, and every page is then read again at its
-host's winning path.  A page without that path, or without any text there, uses its own
-best container.
+nearest one that holds the whole article, headline and introduction included.  Spark adds
+up the votes of each host, and every page is then read again at its host's winning path.
+Other paths with two votes and `TEMPLATE_SHARE` of all votes are templates of the host, too:
+a page that holds twice as much text at one of them is read there.  A page with next to
+nothing at any of them uses its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are left out wherever they stand, by their element or by a name in their class
 or id.  Such a name is a hint only: an article or main element, and one that holds most
-of the page's text outside links, is read all the same.  Character references are decoded, white space in a block becomes one space, and
+of the page's text outside links, is read all the same.  So is a form around most of the
+page.  Of a header within an article only the headlines are read.  Character references are decoded, white space in a block becomes one space, and
 blocks are joined by line breaks.
 
 Null pages are empty, and so is their text.  Pages without a host vote among themselves.
@@ -21,7 +24,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +35,11 @@ from pointwatch.llm.tables import read_table
 from pointwatch.session import job_dir, materialize
 
 BROADCAST_HOSTS = 200_000
+TEMPLATE_SHARE = 0.05  # so a host has twenty templates at most
+TEASER = 10  # a page with one part in so many of its own best text at the host's paths isn't read there
 
 LEFT_OUT = set(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split()
+    "aside button canvas dialog footer head header iframe menu nav noscript object script select style svg template textarea title".split()
 )
 # Names in a class or id that mark something other than the article.
 MARKS = set(
@@ -59,7 +64,7 @@ _REPEATABLE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 
 WHOLE = {"article", "main"}  # elements that hold an article and nothing else
 
-_HEADLINE = re.compile(r"/h[1-6](?:\.[^/]*)?\Z")
+HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PHRASE = re.compile(r"\S\s\S|\S{10}")  # more than a single short word
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*|[^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -81,47 +86,110 @@ def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
     return ".".join([tag, *general]), marks
 
 
-def text_blocks(page: str) -> list[tuple[str, str, int]]:
-    """(path, text, characters within links) of every block that isn't left out, in order."""
-    blocks, total, marked = _read(page, frozenset())
-    article = frozenset(at for at, (held, comments) in marked.items() if held and (held == total if comments else 2 * held > total))
-    return _read(page, article)[0] if article else blocks
+class Page:
+    """The text blocks of a page and the tree of their paths.
 
+    Elements whose paths agree share a node.  Node 0 is the page; every other one comes
+    after its parent, so one pass over the nodes adds up or hands down what they hold.
+    """
 
-def _read(page: str, article: frozenset[int]) -> tuple[list[tuple[str, str, int]], int, dict[int, list]]:
+    def __init__(self):
+        self.parents, self.steps, self.depths = [0], [""], [0]
+        self.nodes: dict[tuple[int, str], int] = {}
+        self.blocks: list[tuple[int, str, int]] = []  # node, text, characters within links
+
+    def __len__(self) -> int:
+        return len(self.blocks)
+
+    def node(self, parent: int, step: str) -> int:
+        found = self.nodes.setdefault((parent, step), len(self.parents))
+        if found == len(self.parents):
+            self.parents.append(parent)
+            self.steps.append(step)
+            self.depths.append(self.depths[parent] + 1)
+        return found
+
+    def tag(self, node: int) -> str:
+        return self.steps[node].split(".")[0]
+
+    def summed(self, own: list[int]) -> list[int]:
+        """What every node holds together with all below it."""
+        for node in range(len(own) - 1, 0, -1):
+            own[self.parents[node]] += own[node]
+        return own
+
+    def path(self, node: int) -> str:
+        steps = []
+        while node:
+            steps.append(self.steps[node])
+            node = self.parents[node]
+        return "/".join(["", *reversed(steps)])
+
+    def find(self, path: str) -> int | None:
+        node: int | None = 0
+        for step in path.split("/")[1:]:
+            node = self.nodes.get((node, step))
+            if node is None:
+                return None
+        return node
+
+    def texts(self, container: int) -> list[str]:
+        """The blocks below a node, in order."""
+        inside = [k == container for k in range(len(self.parents))]
+        for k in range(1, len(inside)):
+            inside[k] = inside[k] or inside[self.parents[k]]
+        return [text for node, text, _ in self.blocks if inside[node]]
+
+
+def text_blocks(html_text: str) -> Page:
+    """The page's blocks that aren't left out."""
+    page, total, marked = _read(html_text, frozenset())
+    article = frozenset(at for at, (held, comments, _) in marked.items() if held and (held == total if comments else 2 * held > total))
+    return _read(html_text, article)[0] if article else page
+
+
+NOWHERE, LEFT, HEADER = -1, -2, -3  # around a tag: nothing marked; left out; the header of an article
+
+
+def _read(page: str, article: frozenset[int]) -> tuple[Page, int, dict[int, list]]:
     """The blocks, the characters outside links, and how many of them each marked element holds.
 
     Marked elements are known by their place in the page and left out unless in `article`.
-    With each goes whether its marks are those of reader comments.
+    With each goes whether its marks are those of reader comments, and the one around it.
     """
-    blocks: list[tuple[str, str, int]] = []
+    out = Page()
     total, marked = 0, {}
-    # Tag, path of blocks, marked elements around; None in place of these where all is left out.
-    stack: list[tuple[str, str, tuple[int, ...] | None]] = [("", "", ())]
+    # Tag, node of blocks, the nearest marked element around, whether within a link.
+    stack: list[tuple[str, int, int, bool]] = [("", 0, NOWHERE, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = 0
 
-    def end_block(path: str) -> None:
+    def end_block(node: int) -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((path, text, linked))
+            out.blocks.append((node, text, linked))
         parts.clear()
         linked = 0
 
+    def close(i: int) -> None:
+        opened.subtract(s[0] for s in stack[i:])
+        del stack[i:]
+
     at, n = 0, len(page)
     while at < n:
         tag = _TAG.search(page, at)
         text = page[at : tag.start() if tag else n]
-        around = stack[-1][2]
-        if text and around is not None:
+        _, node, around, in_link = stack[-1]
+        if text and around not in (LEFT, HEADER):
             text = html.unescape(text)
-            in_link, length = any(s[0] == "a" for s in stack), len(text.strip())
+            length = len(text.strip())
             if not in_link:
                 total += length
-                for k in around:
-                    marked[k][0] += length
-            if not around:
+                if around != NOWHERE:
+                    marked[around][0] += length
+            if around == NOWHERE:
                 parts.append(text)
                 linked += length * in_link
         if not tag:
@@ -134,70 +202,83 @@ def _read(page: str, article: frozenset[int]) -> tuple[list[tuple[str, str, int]
             if name in INLINE:
                 parts.append(" " if name in ("br", "wbr") else "")
             else:
-                end_block(stack[-1][1])
+                end_block(node)
             continue
         if name not in INLINE:
-            end_block(stack[-1][1])
+            end_block(node)
         if tag[1]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            if opened[name] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
         if name in _CLOSES_PARAGRAPH or name in _REPEATABLE:
             closed = _REPEATABLE.get(name, {"p"})
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] in closed:
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i][0] not in INLINE and stack[i][0] != "p":
                     break
+        _, node, around, in_link = stack[-1]
         step, marks = _step(name, tag[3])
-        path = stack[-1][1] if name in INLINE else f"{stack[-1][1]}/{step}"
-        around = None if name in LEFT_OUT else stack[-1][2]
-        if marks and around is not None and name not in ("html", "body", *WHOLE) and at not in article:
-            marked[at] = [0, not marks.isdisjoint(COMMENTS)]
-            around = (*around, at)
-        stack.append((name, path, around))
+        if name in LEFT_OUT:
+            around = HEADER if name == "header" and around == NOWHERE and opened["article"] else LEFT
+        elif around == HEADER and name in HEADLINES:
+            around = NOWHERE
+        elif (marks or name == "form") and around not in (LEFT, HEADER) and name not in ("html", "body", *WHOLE) and at not in article:
+            marked[at] = [0, not marks.isdisjoint(COMMENTS), around]
+            around = at
+        stack.append((name, node if name in INLINE else out.node(node, step), around, in_link or name == "a"))
+        opened[name] += 1
         if name in RAW:
-            close = re.compile(rf"</{name}\b", re.I).search(page, at)
-            at = close.start() if close else n
+            end = re.compile(rf"</{name}\b", re.I).search(page, at)
+            at = end.start() if end else n
     end_block(stack[-1][1])
-    return blocks, total, marked
+    for held, _, around in reversed(marked.values()):
+        if around != NOWHERE:
+            marked[around][0] += held
+    return out, total, marked
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> str:
+def best_container(page: Page) -> str:
     """The nearest path that holds the whole article.
 
     The search starts from the deepest path with most of the page's text outside links.
     An article or main element around it is taken whole, and the path is shortened until
     headlines and running text beside it are inside, too.
     """
-    score: dict[str, int] = defaultdict(int)
-    for path, text, linked in blocks:
-        worth = max(0, len(text) - 2 * linked)
-        steps = path.split("/")
-        for k in range(1, len(steps)):  # a block's own element is never its container
-            score["/".join(steps[:k])] += worth
-    most = max(score.values(), default=0)
-    good = [p for p, s in score.items() if s and s >= 0.7 * most]
-    steps = max(good, key=lambda p: (p.count("/"), score[p], p), default="").split("/")
-    whole = [k for k, step in enumerate(steps, 1) if step.split(".")[0] in WHOLE]
-    steps = steps[: whole[-1]] if whole else steps
-    for path, text, linked in blocks:
-        if 2 * linked <= len(text) and (_HEADLINE.search(path) or _PHRASE.search(text)):
-            while not f"{path}/".startswith("/".join(steps) + "/"):
-                steps.pop()
-    return "/".join(steps)
-
-
-def text_at(blocks: list[tuple[str, str, int]], container: str | None) -> str:
-    """The text of the blocks below `container`; below the page's best one if there are none."""
-    inside = [t for p, t, _ in blocks if container is not None and f"{p}/".startswith(f"{container}/")]
-    if not inside:
-        own = best_container(blocks)
-        inside = [t for p, t, _ in blocks if f"{p}/".startswith(f"{own}/")]
-    return "\n".join(inside)
+    return page.path(_best_node(page))
+
+
+def _best_node(page: Page) -> int:
+    worth, running = [0] * len(page.parents), [0] * len(page.parents)
+    for node, text, linked in page.blocks:
+        worth[page.parents[node]] += max(0, len(text) - 2 * linked) * (node > 0)  # a block's own element is never its container
+        running[node] += 2 * linked <= len(text) and (page.tag(node) in HEADLINES or _PHRASE.search(text) is not None)
+    worth, running = page.summed(worth), page.summed(running)
+    good = [k for k, w in enumerate(worth) if w and w >= 0.7 * worth[0]]
+    best = max(good, key=lambda k: page.depths[k], default=0)
+    node = best
+    while node and page.tag(node) not in WHOLE:
+        node = page.parents[node]
+    best = node or best
+    while running[best] < running[0]:
+        best = page.parents[best]
+    return best
+
+
+def text_at(page: Page, templates: str | list[str] | None) -> str:
+    """The text below the first of the host's paths, or below one that fits this page better."""
+    found: list[str] = []
+    for path in [templates] if isinstance(templates, str) else templates or []:
+        node = page.find(path)
+        inside = page.texts(node) if node is not None else []
+        if sum(map(len, inside)) > 2 * sum(map(len, found)):
+            found = inside
+    if TEASER * sum(map(len, found)) < sum(len(text) for _, text, _ in page.blocks):
+        own = page.texts(_best_node(page))
+        if TEASER * sum(map(len, found)) < sum(map(len, own)):
+            found = own
+    return "\n".join(found)
 
 
 @F.arrow_udf(StringType())
@@ -217,7 +298,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ballots = pages.select(host.alias("_host"), _vote("html").alias("path")).where("path <> ''")
     counted = ballots.groupBy("_host", "path").agg(F.count("*").alias("n"))
     votes = materialize(counted, job_dir(pages.sparkSession, "html_text"))
-    winners = votes.groupBy("_host").agg(F.max_by("path", F.struct("n", "path")).alias("_path"))
+    totals = votes.groupBy("_host").agg(F.sum("n").alias("_all"), F.max(F.struct("n", "path")).alias("_first"))
+    template = (F.col("path") == F.col("_first.path")) | ((F.col("n") > 1) & (F.col("n") >= TEMPLATE_SHARE * F.col("_all")))
+    ranked = F.sort_array(F.collect_list(F.struct("n", "path")), asc=False)
+    winners = votes.join(totals, "_host").where(template).groupBy("_host").agg(ranked["path"].alias("_path"))
     if votes.select("_host").distinct().count() <= BROADCAST_HOSTS:
         winners = F.broadcast(winners)
     return pages.withColumn("_host", host).join(winners, "_host", "left").withColumn("text", _extract("html", "_path")).drop("_host", "_path")

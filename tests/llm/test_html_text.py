@@ -79,3 +79,40 @@ def test_a_host_outvotes_a_misleading_page(spark):
     out = html_text.extract_text(pages)
     assert {r.page_id: r.text for r in out.collect()} | {None: ""} == {i: "some text of a story\nsome text of a story" for i in range(5)} | {9: "short", 10: "", None: ""}
     assert set(out.columns) == {"page_id", "url", "html", "path", "text"} and html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def extracted(page, templates=None):
+    blocks = html_text.text_blocks(page)
+    return html_text.text_at(blocks, templates or html_text.best_container(blocks))
+
+
+def test_page_within_a_form():
+    story = "<h1>Head</h1><p>" + "A long story. " * 9 + "</p>"
+    small = "<form>Your name <input> Send this to us</form>"
+    page = f"<body><form id='aspnet'><div class='menu'>Home</div><div class='post'>{story}{small}</div></form></body>"
+    assert extracted(page) == "Head\n" + ("A long story. " * 9).strip()
+
+
+def test_headline_in_the_header_of_an_article():
+    page = "<header><h1>Site</h1></header><article><header><h1>Head</h1><p>By someone</p></header><p>" + "A story. " * 20 + "</p></article>"
+    assert extracted(page) == "Head\n" + ("A story. " * 20).strip()
+
+
+def test_host_with_two_templates(spark):
+    story = "A long story of its own. " * 30
+    one = f"<body><div class='story'><p>{story}</p><p>end</p></div></body>"
+    two = f"<body><div class='story'><p><a href='/'>Read more of it</a></p><p>soon</p></div><div class='report'><p>{story}</p><p>end</p></div></body>"
+    rows = [(i, f"http://a.org/{i}", one if i < 6 else two) for i in range(9)] + [(9, "http://b.org/", one), (10, "http://b.org/", one), (11, "http://b.org/", two)]
+    out = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in out} == {story.strip() + "\nend"}
+
+
+def test_deep_and_unclosed_pages_take_no_longer():
+    import time
+
+    deep = "".join(f"<div class='{c}'>some text {i} " for i, c in zip(range(20_000), ["widget", "x"] * 10_000))
+    pages = [deep, "<div>some text " * 20_000, "<div>some text</b></i></p>" * 20_000, "<a>x" * 20_000]
+    start = time.process_time()
+    for page in pages:
+        assert extracted(page)
+    assert time.process_time() - start < 8  # four pages, each read up to three times
