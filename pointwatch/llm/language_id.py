@@ -16,7 +16,7 @@ through; existing columns with an output's name are replaced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -182,15 +182,20 @@ def held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def keep_known(docs: DataFrame) -> DataFrame:
-    """The documents in one of the languages that their own labels teach; columns unchanged.
+def keep_known(docs: DataFrame, languages: Collection[str] | None = None, min_score: float = 0.0) -> DataFrame:
+    """The documents in one of `languages`, as far as their own labels teach it; columns unchanged.
 
-    Texts without a letter go.  Without any label nothing can be learned and nothing goes.
+    Texts without a letter go, and so do those predicted with a score below `min_score`.
+    None stands for every language that the labels name.  Without any label nothing can be
+    learned and nothing goes.
     """
     model = train(docs.where(~held_out()))
     if not model["languages"]:
         return docs
-    return predict(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    wanted = sorted(model["languages"] if languages is None else languages)
+    return predict(docs.withColumn("_row", F.struct("*")), model).where(
+        F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
+    ).select("_row.*")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

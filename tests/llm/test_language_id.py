@@ -48,3 +48,14 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     rows += [("zzz", lang) for lang in ("en", "fr") for _ in range(20000)]
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), 30)
     assert [language_id.predict_text(model, t)[0] for t in ("the house", "les maisons")] == ["en", "fr"]
+
+
+def test_only_wanted_languages_stay(spark):
+    # Made-up sentences; the columns share names with what is worked out.
+    rows = [(i, t, x, "s", i) for i in range(40) for t, x in ((f"the thing with that {i}", "en"), (f"que los para ella {i}", "es"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string, lang_pred long")
+    kept = language_id.keep_known(docs, ["en"], 0.5)
+    assert kept.columns == docs.columns
+    assert {r.lang for r in kept.collect()} == {"en"} and kept.count() == 40
+    assert {r.score for r in kept.collect()} == {"s"}
+    assert language_id.keep_known(docs, ["fr"]).count() == 0 and language_id.keep_known(docs, min_score=1.1).count() == 0
