@@ -1,4 +1,4 @@
-"""Prepare a training corpus: known languages, no copies, no benchmark text, tokenised.
+"""Prepare a training corpus: English texts, no copies, no benchmark text, tokenised.
 
 Each stage takes the documents that its predecessor kept and returns those it keeps, in
 the columns of the documents table; the last one adds token ids.  Stages are written to
@@ -17,8 +17,13 @@ from pointwatch.llm.tables import read_table
 from pointwatch.session import job_dir, materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return language_id.keep_known(docs)
+# The languages that the corpus is for, and how sure their prediction must be.
+LANGUAGES = ("en",)
+MIN_SCORE = 0.5
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return language_id.keep_known(docs, LANGUAGES, MIN_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +44,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_languages),
     ("exact_copies", drop_exact_copies),
     ("near_copies", drop_near_copies),
     ("benchmark", drop_benchmark_text),
