@@ -1,42 +1,35 @@
-"""Streaming merge and running totals on Spark's state store.
-
-Two streaming queries, each with its own checkpoint:
-
-1. **Merge.**  The winning version of every record id lives in streaming state
-   (`applyInPandasWithState`, keyed by id), so a micro-batch costs work in
-   proportion to its own rows, not to the table.  For each id touched by a
-   micro-batch the operator compares the stored winner with the new versions
-   under the merge order (highest batch_seq, latest received_at, then the
-   remaining columns descending, nulls last) and emits the winner only when it
-   changed, with the subject and weight of the version it replaced.
-   `foreachBatch` appends the changed winners to a changelog (one folder per
-   epoch, replaced when an epoch is replayed) and publishes per-subject deltas
-   (old version out, new version in), already summed per subject, so a hot
-   placeholder plate adds one row per epoch.
-2. **Totals.**  A second stateful operator keyed by subject folds the deltas
-   into running totals held in state and emits each changed total with its
-   value before the change; a total that rises from below the threshold to at
-   or above it raises an alert.
-
-The merged table is the latest changelog row per id; the totals table is the
-latest recorded total per subject.
+"""Merge a feed as it streams in, with totals and alerts in the micro-batch that causes them.
+
+Spark's streaming aggregation keeps the winning version of every record id in its state
+store: the greatest row by highest batch_seq, latest received_at and then the remaining
+columns, nulls last.  A micro-batch passes on the ids it touched with their winners, and
+these outputs follow from them:
+
+* `table`: the merged table, complete and current after every micro-batch;
+* `totals`: per subject, the records and their total in the rule's window;
+* `alerts`: subjects that this micro-batch lifted to the threshold.
+
+All outputs of a micro-batch lie in one folder, `epoch=N`, built from the one before.  A
+marker written last publishes them together, so readers never see half of them.  When a
+stopped stream repeats a micro-batch, a published one is skipped and an unfinished one is
+built again.  Each micro-batch writes the table anew, as plain files can't be updated in
+place: let one take in a delivery rather than a few rows.  On a table format with `MERGE`
+that step is one statement.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pointwatch.functions.dates import in_window
 from pointwatch.operators.conform import accepted
-from pointwatch.operators.merge import latest_versions
+from pointwatch.operators.trailing import flagged, trailing_totals
 from pointwatch.rules import Rule
+from pointwatch.session import materialize
 from pointwatch.streaming.landing import MAX_FILE_AGE
 
 COMMIT = "_COMMITTED"
@@ -53,6 +46,10 @@ class StreamSpec:
     as_of: str | None = None
     scorer: Callable[[DataFrame], DataFrame] | None = None
 
+    def stored_columns(self) -> list[str]:
+        weight = self.rule.weight_col if self.rule else None
+        return [*self.columns, *([weight] if weight else [])]
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -66,244 +63,52 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 def committed_epochs(spark: SparkSession, folder: str) -> list[int]:
-    fs, hroot = _fs(spark, folder)
-    if not fs.exists(hroot):
-        return []
-    out = []
-    for st in fs.listStatus(hroot):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(_fs(spark, f"{folder}/{name}/{COMMIT}")[1]):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    fs, markers = _fs(spark, f"{folder}/epoch=*/{COMMIT}")
+    found = fs.globStatus(markers) or []
+    return sorted(int(m.getPath().getParent().getName().split("=", 1)[1]) for m in found)
 
 
 def epoch_dir(folder: str, epoch: int) -> str:
     return f"{folder}/epoch={epoch:09d}"
 
 
-def _order_columns(spec: StreamSpec) -> list[str]:
-    rest = [c for c in spec.columns if c not in (spec.key, "batch_seq", "received_at")]
-    return ["batch_seq", "received_at", *rest]
-
-
-def _python_value(value, dtype: T.DataType):
-    """A pandas or numpy value as the plain Python value the state schema expects."""
-    if value is None or (not isinstance(value, (list, tuple)) and pd.isna(value)):
-        return None
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return int(value)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return float(value)
-    if isinstance(dtype, T.BooleanType):
-        return bool(value)
-    if isinstance(dtype, T.TimestampType):
-        return pd.Timestamp(value).to_pydatetime()
-    if isinstance(dtype, T.DateType):
-        return value.date() if isinstance(value, pd.Timestamp) else value
-    return value.item() if hasattr(value, "item") else value
-
-
-def _winner_function(spec: StreamSpec, value_cols: list[str], types: list[T.DataType]):
-    order = _order_columns(spec)
-
-    def pick(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        old = None
-        if state.exists:
-            old = pd.DataFrame([list(state.get)], columns=value_cols)
-            rows = pd.concat([old, new], ignore_index=True)
-        else:
-            rows = new
-        rows = rows.sort_values(order, ascending=False, na_position="last", kind="mergesort")
-        best = rows.iloc[[0]].reset_index(drop=True)
-        best_values = tuple(_python_value(v, t) for v, t in zip(best.iloc[0].tolist(), types))
-        old_values = tuple(state.get) if state.exists else None
-        if old_values is not None and best_values == tuple(_python_value(v, t) for v, t in zip(old_values, types)):
-            return
-        state.update(best_values)
-        out = best.copy()
-        out["_had_old"] = old is not None
-        for c in value_cols:
-            out[f"_old_{c}"] = old[c].iloc[0] if old is not None else None
-        yield out
-
-    return pick
-
-
-def changed_winners(stream: DataFrame, spec: StreamSpec) -> DataFrame:
-    """Streaming frame of (new winner columns, _had_old, _old_* columns) per changed id."""
-    value_cols = list(stream.columns)
-    fields = [stream.schema[c] for c in value_cols]
-    state_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in fields]
-        + [T.StructField("_had_old", T.BooleanType(), True)]
-        + [T.StructField(f"_old_{f.name}", f.dataType, True) for f in fields]
-    )
-    return stream.groupBy(spec.key).applyInPandasWithState(
-        _winner_function(spec, value_cols, [f.dataType for f in fields]), out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
-    )
+def _published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Output `name` of the newest published micro-batch."""
+    done = committed_epochs(spark, f"{root}/merged")
+    return spark.read.parquet(f"{epoch_dir(f'{root}/merged', done[-1])}/{name}") if done else None
 
 
-def _weight(df: DataFrame, rule: Rule, prefix: str = "") -> F.Column:
-    if rule.weight_col is None:
-        return F.lit(1).cast("long")
-    return F.col(prefix + rule.weight_col).cast("long")
+def winners(stream: DataFrame, key: str) -> DataFrame:
+    """The winning version of every id in a stream of versions, kept by streaming aggregation."""
+    order = ["batch_seq", "received_at", *[c for c in stream.columns if c not in (key, "batch_seq", "received_at")]]
+    best = stream.groupBy(key).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(key, "_best.*").select(*stream.columns)
 
 
-def _deltas(changes: DataFrame, spec: StreamSpec) -> DataFrame:
-    rule = spec.rule
-    new = changes.filter(in_window(rule.date_col, spec.as_of, rule.months)).select(
-        *rule.keys, F.lit(1).cast("long").alias("d_records"), _weight(changes, rule).alias("d_total")
-    )
-    old = changes.filter(
-        F.col("_had_old") & in_window(F.col(f"_old_{rule.date_col}"), spec.as_of, rule.months)
-    ).select(
-        *[F.col(f"_old_{k}").alias(k) for k in rule.keys],
-        F.lit(-1).cast("long").alias("d_records"),
-        (-_weight(changes, rule, "_old_")).alias("d_total"),
-    )
-    return new.unionByName(old).groupBy(*rule.keys).agg(
-        F.sum("d_records").alias("d_records"), F.sum("d_total").alias("d_total")
-    )
-
-
-def _publish_deltas(spark: SparkSession, root: str, deltas: DataFrame, epoch: int) -> None:
-    """Place one epoch's per-subject deltas in the flat folder the totals stream reads.
-
-    The deltas are written to a staging folder, then each part file is renamed
-    to a name fixed by the epoch; a replayed epoch finds its names taken and
-    adds nothing.
-    """
-    staging = epoch_dir(f"{root}/deltas_staging", epoch)
-    deltas.write.mode("overwrite").parquet(staging)
-    fs, hstaging = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
-    target_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/deltas")
-    fs.mkdirs(target_dir)
-    parts = sorted(
-        (st.getPath() for st in fs.listStatus(hstaging) if st.getPath().getName().endswith(".parquet")),
-        key=lambda p: p.getName(),
-    )
-    for i, part in enumerate(parts):
-        target = jvm.org.apache.hadoop.fs.Path(f"{root}/deltas/epoch-{epoch:09d}-{i:05d}.parquet")
-        if not fs.exists(target):
-            fs.rename(part, target)
-
-
-def _apply_changes(spark: SparkSession, root: str, changes: DataFrame, epoch: int, spec: StreamSpec) -> None:
-    """Append one epoch's changed winners and publish its per-subject deltas (idempotent)."""
-    done = committed_epochs(spark, f"{root}/state")
-    if epoch in done or (done and epoch < done[-1]):
+def _apply(spark: SparkSession, root: str, changed: DataFrame, epoch: int, spec: StreamSpec) -> None:
+    """Publish the outputs of one micro-batch from its changed winners."""
+    done = committed_epochs(spark, f"{root}/merged")
+    if done and epoch <= done[-1]:
         return
-    log = epoch_dir(f"{root}/changes", epoch)
-    changes.write.mode("overwrite").parquet(log)
-    # Later steps read the written changes, so the stateful step runs once per epoch.
-    changes = spark.read.parquet(log)
+    out = epoch_dir(f"{root}/merged", epoch)
+    # The stateful step runs once; what follows reads its written result.
+    changed = materialize(changed, f"{out}/changed")
+    stored = _published(spark, root, "table")
+    if stored is not None:
+        changed = stored.join(changed.select(spec.key), spec.key, "left_anti").select(*changed.columns).unionByName(changed)
+    table = materialize(changed, f"{out}/table")
     if spec.rule is not None:
-        deltas = _deltas(changes, spec).withColumn("epoch", F.lit(epoch).cast("long"))
-        _publish_deltas(spark, root, deltas, epoch)
-    write_marker(spark, f"{epoch_dir(f'{root}/state', epoch)}/{COMMIT}")
-
-
-def _delta_schema(rule: Rule) -> T.StructType:
-    return T.StructType(
-        [T.StructField(k, T.StringType()) for k in rule.keys]
-        + [
-            T.StructField("d_records", T.LongType()),
-            T.StructField("d_total", T.LongType()),
-            T.StructField("epoch", T.LongType()),
-        ]
-    )
-
-
-def _totals_schema(rule: Rule) -> T.StructType:
-    return T.StructType(
-        [T.StructField(k, T.StringType()) for k in rule.keys]
-        + [
-            T.StructField("before", T.LongType()),
-            T.StructField("records", T.LongType()),
-            T.StructField("total", T.LongType()),
-        ]
-    )
-
-
-def _running_total(rule: Rule):
-    keys = list(rule.keys)
-
-    def add(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        d_records = d_total = 0
-        for pdf in batches:
-            d_records += int(pdf["d_records"].sum())
-            d_total += int(pdf["d_total"].sum())
-        records, total = (int(state.get[0]), int(state.get[1])) if state.exists else (0, 0)
-        new_records, new_total = records + d_records, total + d_total
-        if new_records > 0:
-            state.update((new_records, new_total))
-        elif state.exists:
-            state.remove()
-        row = dict(zip(keys, key))
-        row.update(before=total, records=new_records, total=new_total)
-        yield pd.DataFrame([row])
-
-    return add
-
-
-def _apply_totals(spark: SparkSession, root: str, updates: DataFrame, epoch: int, rule: Rule) -> None:
-    """Record one epoch of changed subject totals and the alerts they raise (idempotent)."""
-    folder = f"{root}/totals_state"
-    done = committed_epochs(spark, folder)
-    if epoch in done or (done and epoch < done[-1]):
-        return
-    out = epoch_dir(folder, epoch)
-    updates.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{out}/totals")
-    written = spark.read.parquet(f"{out}/totals")
-    alerts = written.filter(
-        (F.col("before") < rule.threshold) & (F.col("total") >= rule.threshold)
-    ).select(*rule.keys, "total", "epoch", F.current_timestamp().alias("alerted_at"))
-    alerts.write.mode("overwrite").parquet(f"{out}/alerts")
+        before = _published(spark, root, "totals")
+        totals = materialize(trailing_totals(table, spec.rule, spec.as_of), f"{out}/totals")
+        lifted = flagged(totals, spec.rule)
+        if before is not None:
+            lifted = lifted.join(flagged(before, spec.rule), list(spec.rule.keys), "left_anti")
+        lifted.select(
+            *spec.rule.keys, "total", F.lit(epoch).cast("long").alias("epoch"), F.current_timestamp().alias("alerted_at")
+        ).write.mode("overwrite").parquet(f"{out}/alerts")
     write_marker(spark, f"{out}/{COMMIT}")
 
 
-def run_running_totals(spark: SparkSession, root: str, rule: Rule) -> None:
-    """Fold the published deltas into per-subject totals held in the state store, then stop."""
-    deltas = spark.readStream.schema(_delta_schema(rule)).option("maxFileAge", MAX_FILE_AGE).parquet(f"{root}/deltas")
-    updates = deltas.groupBy(*rule.keys).applyInPandasWithState(
-        _running_total(rule),
-        _totals_schema(rule),
-        "records long, total long",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: _apply_totals(spark, root, df, epoch, rule))
-        .option("checkpointLocation", f"{root}/checkpoint_totals")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def current_totals_table(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
-    """keys..., records, total: the latest recorded total of every subject still counted."""
-    folder = f"{root}/totals_state"
-    paths = [f"{epoch_dir(folder, e)}/totals" for e in committed_epochs(spark, folder)]
-    schema = _totals_schema(rule).add("epoch", T.LongType())
-    if not paths:
-        return spark.createDataFrame([], schema).select(*rule.keys, "records", "total")
-    log = spark.read.schema(schema).parquet(*paths)
-    w = Window.partitionBy(*rule.keys).orderBy(F.col("epoch").desc())
-    latest = log.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
-    return latest.filter(F.col("records") > 0).select(*rule.keys, "records", "total")
-
-
-def merged_table(spark: SparkSession, root: str, spec: StreamSpec, schema: T.StructType) -> DataFrame:
-    """The merged table: the winning changelog row per id."""
-    log = spark.read.parquet(f"{root}/changes").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return latest_versions(log, spec.key, spec.columns)
-
-
 def run_stateful_merge(
     spark: SparkSession,
     landing: str,
@@ -313,7 +118,7 @@ def run_stateful_merge(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Drain what has arrived in `landing` through the state-store merge, then stop.
+    """Merge what has arrived in `landing` since the last run, then stop.
 
     Two streaming queries share the landing folder: one appends rejected rows to
     the quarantine (a file sink with its own log), the other merges accepted
@@ -336,12 +141,11 @@ def run_stateful_merge(
     good = accepted(spec.conform(source()))
     if spec.scorer is not None:
         good = spec.scorer(good)
-    value_cols = spec.columns + ([spec.rule.weight_col] if spec.rule and spec.rule.weight_col else [])
-    changes = changed_winners(good.select(*value_cols), spec)
     try:
         merged = (
-            changes.writeStream.outputMode("update")
-            .foreachBatch(lambda df, epoch: _apply_changes(spark, root, df, epoch, spec))
+            winners(good.select(*spec.stored_columns()), spec.key)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda df, epoch: _apply(spark, root, df, epoch, spec))
             .option("checkpointLocation", f"{root}/checkpoint_merge")
             .trigger(availableNow=True)
             .start()
@@ -349,15 +153,24 @@ def run_stateful_merge(
         merged.awaitTermination()
     finally:
         rejects.awaitTermination()
-    if spec.rule is not None:
-        run_running_totals(spark, root, spec.rule)
+
+
+def merged_table(spark: SparkSession, root: str, spec: StreamSpec, schema: T.StructType) -> DataFrame:
+    """The merged table as the newest micro-batch left it."""
+    table = _published(spark, root, "table")
+    return spark.createDataFrame([], schema) if table is None else table.select(*spec.columns)
+
+
+def current_totals_table(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
+    """keys..., records, total of every subject with a record in the window."""
+    totals = _published(spark, root, "totals")
+    if totals is None:
+        return spark.createDataFrame([], f"{', '.join(k + ' string' for k in rule.keys)}, records bigint, total bigint")
+    return totals.select(*rule.keys, "records", "total")
 
 
 def read_alerts(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
-    folder = f"{root}/totals_state"
-    paths = [f"{epoch_dir(folder, e)}/alerts" for e in committed_epochs(spark, folder)]
+    """keys..., total, epoch, alerted_at: every alert so far."""
+    paths = [f"{epoch_dir(f'{root}/merged', e)}/alerts" for e in committed_epochs(spark, f"{root}/merged")]
     schema = f"{', '.join(k + ' string' for k in rule.keys)}, total bigint, epoch bigint, alerted_at timestamp"
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -59,3 +59,34 @@ def test_stream_restart_counts_once(spark):
     schema = conform_tickets(spark.createDataFrame(FIRST, CAMERA_FEED)).drop("reject_reason").schema
     merged = {r.ticket_id: r.plate for r in sm.merged_table(spark, root, spec, schema).collect()}
     assert merged["CT1"] == "XYZ9" and "CT9" in merged and len(merged) == 6
+
+
+def test_alerts_come_with_the_batch_that_causes_them(spark):
+    """Sixteen tickets over two arrivals; a repeated micro-batch changes nothing.  Tickets are made up."""
+    root = tempfile.mkdtemp(prefix="pointwatch-alerts-", dir="/tmp")
+    landing = f"{root}/landing"
+    spec = sm.StreamSpec(conform=conform_tickets, key="ticket_id", columns=MERGED_TICKET_COLUMNS,
+                         rule=PLATE_RULE, as_of="2025-11-30")
+    arrivals = [
+        [_ticket(f"A{i}", 0, "2025-09-01", T0) for i in range(15)],
+        [_ticket("A15", 1, "2025-09-02", T0), _ticket("A0", 1, "2025-09-02", T0, mph=None)],
+        [_ticket("A1", 2, "2025-09-02", T0, plate="XYZ9")],  # a correction takes the plate off the list
+        [_ticket("A16", 3, "2025-09-03", T0)],
+    ]
+    seen = []
+    for rows in arrivals:
+        spark.createDataFrame(rows, CAMERA_FEED).write.mode("append").parquet(landing)
+        sm.run_stateful_merge(spark, landing, root, CAMERA_FEED, spec)
+        seen.append([(r.plate, r.total) for r in sm.read_alerts(spark, root, PLATE_RULE).orderBy("epoch").collect()])
+    assert seen == [[], [("ABC1", 16)], [("ABC1", 16)], [("ABC1", 16), ("ABC1", 16)]]
+    last = sm.committed_epochs(spark, f"{root}/merged")[-1]
+    again = spark.createDataFrame(arrivals[0], CAMERA_FEED)
+    sm._apply(spark, root, sm.winners(again, "ticket_id"), last, spec)
+    assert sm.merged_table(spark, root, spec, CAMERA_FEED).count() == 17
+    # What a stopped run left unfinished isn't read and is built again.
+    unfinished = f"{sm.epoch_dir(f'{root}/merged', last + 1)}/table"
+    again.limit(1).write.parquet(unfinished)
+    assert sm.merged_table(spark, root, spec, CAMERA_FEED).count() == 17
+    extra = conform_tickets(spark.createDataFrame([_ticket("A99", 3, "2025-09-03", T0)], CAMERA_FEED)).drop("reject_reason")
+    sm._apply(spark, root, extra, last + 1, spec)
+    assert sm.merged_table(spark, root, spec, CAMERA_FEED).count() == 18
