@@ -4,7 +4,9 @@ A listed rule names a host (with all its subdomains) and the beginning of a path
 longest rule that fits decides.  Every other address is judged by rules that FP-growth
 mines from labelled addresses: combinations of host labels and path segments that go
 with blocking often enough (`MIN_SUPPORT`) and surely enough (`MIN_CONFIDENCE`).  A
-combination that adds nothing to a shorter one is pruned.  The mined rules are kept as
+combination that adds nothing to a shorter one is pruned.  Tokens that only ever occur
+together, like the segments of one address labelled twice, are mined as one and stand for
+each other; their combinations would double with every token.  The mined rules are kept as
 an inverted index from token to rule, and a rule fires when all its tokens are met.
 Addresses with the same tokens are judged once.
 
@@ -66,9 +68,24 @@ def _tokens() -> Column:
 
 
 def mine_rules(labelled: DataFrame, support: int = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations that go with blocking, from addresses (host, path, blocked)."""
-    tokens = _tokens()
-    baskets = labelled.select(F.when(F.col("blocked"), F.array_append(tokens, F.lit(_LABEL))).otherwise(tokens).alias("items"))
+    """Token combinations that go with blocking, from addresses (host, path, blocked).
+
+    Returns tokens, confidence and members: for each token, those that stand for it.
+    """
+    addresses = labelled.select(_tokens().alias("tokens"), "blocked")
+    # Tokens of the same addresses agree in their number and in the sum of the addresses' hashes.
+    places = addresses.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(38,0)").alias("address"))
+    sets = places.groupBy("token").agg(F.count("*").alias("n"), F.sum("address").alias("of")).where(F.col("n") >= support)
+    together = sets.groupBy("n", "of").agg(F.sort_array(F.collect_list("token")).alias("members"))
+    together = together.select(F.col("members")[0].alias("token"), "members")
+    reduced = (
+        addresses.select("tokens", F.explode("tokens").alias("token")).distinct().join(together.select("token"), "token")
+        .groupBy("tokens").agg(F.collect_list("token").alias("items"))
+    )
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    baskets = addresses.join(reduced, "tokens", "left").select(
+        F.when(F.col("blocked"), F.array_append(items, F.lit(_LABEL))).otherwise(items).alias("items")
+    )
     rows = baskets.count()
     # FP-growth takes a share and rounds its count up: half an address less hits `support` exactly.
     share = min(1.0, (support - 0.5) / max(1, rows))
@@ -86,13 +103,16 @@ def mine_rules(labelled: DataFrame, support: int = MIN_SUPPORT, confidence: floa
         .select("tokens")
         .distinct()
     )
-    return found.join(covered, "tokens", "left_anti")
+    kept = found.join(covered, "tokens", "left_anti")
+    slots = kept.select("tokens", "confidence", F.explode("tokens").alias("token")).join(together, "token")
+    return slots.groupBy("tokens", "confidence").agg(F.collect_list("members").alias("members"))
 
 
 def judge(urls: DataFrame, mined: DataFrame, rules: list[tuple[str, str, str]] = LISTED, url: str = "url") -> DataFrame:
     """`urls` with host, path, the listed rule that decided (or null) and the verdict."""
     parts = with_parts(urls, url).withColumn("_tokens", _tokens())
-    index = mined.select(F.col("tokens").alias("rule_tokens"), F.explode("tokens").alias("token"))
+    slots = mined.select(F.col("tokens").alias("rule_tokens"), F.posexplode("members").alias("slot", "any"))
+    index = slots.select("rule_tokens", "slot", F.explode("any").alias("token"))
     if index.count() <= BROADCAST_RULES:
         index = F.broadcast(index)
     blocked = (
@@ -101,7 +121,7 @@ def judge(urls: DataFrame, mined: DataFrame, rules: list[tuple[str, str, str]] =
         .select("_tokens", F.explode("_tokens").alias("token"))
         .join(index, "token")
         .groupBy("_tokens", "rule_tokens")
-        .agg(F.count("*").alias("met"))
+        .agg(F.count_distinct("slot").alias("met"))
         .where(F.col("met") == F.size("rule_tokens"))
         .select("_tokens", F.lit(True).alias("_blocked"))
         .distinct()

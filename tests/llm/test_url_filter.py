@@ -46,3 +46,13 @@ def test_a_small_host_is_blocked_whatever_the_input_size(spark):
         rows = small + [(f"host{i % 5}.net", f"/{i}", False) for i in range(others)]
         mined = url_filter.mine_rules(spark.createDataFrame(rows, "host string, path string, blocked boolean"))
         assert [r.tokens for r in mined.collect()] == [["host:small"]]
+
+
+def test_addresses_labelled_again_with_many_segments(spark):
+    """Thirty shared segments make one item, and any of them stands for the others.  The addresses are made up."""
+    long = "/" + "/".join(f"part{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(30))
+    rows = [("bad.net", long, True)] * 2 + [("bad.net", long + "/more", True), *[("good.net", f"/other/one{c}", False) for c in "abcd"]]
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "host string, path string, blocked boolean"))
+    assert [(r.tokens, len(r.members[0])) for r in mined.collect()] == [(["host:bad"], 31)]
+    urls = spark.createDataFrame([(1, "http://new.net/partc"), (2, "http://bad.net/"), (3, "http://new.net/other")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge(urls, mined).collect()} == {1: "block", 2: "block", 3: "allow"}
