@@ -54,3 +54,26 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, columns: list[str])
     """
     both = stored.select(*columns).unionByName(incoming.select(*columns))
     return latest_versions(both, key, columns)
+
+
+def versions_through_time(
+    records: DataFrame, key: str, columns: list[str], known: Column, last: int
+) -> DataFrame:
+    """`columns`, current_from, current_to: each version of a record and the steps at which it was current.
+
+    `known` numbers the step (0 to `last`) from which a row is known.  At every step the
+    current version is the winner among the rows known by then.  Versions that never win
+    are left out.  A record is reduced to one row per step before its window, so a row
+    that is sent again and again costs nothing there.
+    """
+    rest = [c for c in columns if c not in (key, "batch_seq", "received_at")]
+    version = F.struct("batch_seq", "received_at", *rest)
+    best = records.groupBy(key, known.alias("current_from")).agg(F.max(version).alias("_best"))
+    in_order = Window.partitionBy(key).orderBy("current_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = best.withColumn("_best", F.max("_best").over(so_far))
+    turns = running.withColumn("_before", F.lag("_best").over(in_order)).filter(
+        F.col("_before").isNull() | (F.col("_before") != F.col("_best"))
+    )
+    until = F.coalesce(F.lead("current_from").over(in_order) - 1, F.lit(last)).alias("current_to")
+    return turns.select(key, "current_from", until, "_best.*").select(*columns, "current_from", "current_to")

@@ -11,12 +11,15 @@ from pointwatch.plans import (
     groups,
     history,
     insights,
+    limiters,
     monthly,
     ownership,
     plates,
     quality,
     recovery,
+    replay,
     reports,
+    sharing,
     upserts,
     withdrawals,
 )
@@ -88,6 +91,10 @@ CASES = {
     "withdraw_delivery": (withdrawals.withdraw_delivery, withdrawals.WITHDRAW_DELIVERY_SQL),
     "recover_offence_codes": (recovery.recover_offence_codes, recovery.RECOVER_OFFENCE_CODES_SQL),
     "reoffending_after_entry": (history.reoffending_after_entry, history.REOFFENDING_AFTER_ENTRY_SQL),
+    "county_own_runs": (sharing.county_own_runs, sharing.COUNTY_OWN_RUNS_SQL),
+    "limiter_impact": (limiters.limiter_impact, limiters.LIMITER_IMPACT_SQL),
+    "transfers_after_entry": (limiters.transfers_after_entry, limiters.TRANSFERS_AFTER_ENTRY_SQL),
+    "replay_monthly_runs": (replay.replay_monthly_runs, replay.REPLAY_MONTHLY_RUNS_SQL),
     "monthly_monitoring_run": (monthly.monthly_monitoring_run, monthly.MONTHLY_MONITORING_RUN_SQL),
 }
 
