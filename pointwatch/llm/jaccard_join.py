@@ -11,10 +11,12 @@ similarity of 0.8 or more; classes follow chains of links.
 3. Within a group, members are packed into packs of similar sets.  A token-group matrix
    holds the union of each pack's tokens.  A query's overlap with the union bounds its
    similarity to every member, so only packs that can reach 0.8 are opened and compared
-   token by token.  Groups larger than `UNIT` members are dealt out as pairs of units,
-   so no task holds more than two units.
+   token by token.  No task holds more than two units of `UNIT` members.
+4. In a group larger than a unit, some members drawn by hash are compared with all
+   others first.  That ties a large group of copies together, and only members outside
+   the group's largest class are then compared with the rest.
 
-Step 3 is exact.  In step 2, two sets of exactly 0.8 similarity fail to share any of
+Steps 3 and 4 are exact.  In step 2, two sets of exactly 0.8 similarity fail to share any of
 their signatures with a probability below one in a million.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows without a
@@ -237,13 +239,17 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _units(members: DataFrame) -> DataFrame:
-    """Deal each group's members into units and name the pairs of units to compare."""
-    sizes = members.groupBy("grp").agg(F.count("*").alias("size"))
-    parts = F.ceil(F.col("size") / UNIT).cast("int")
-    mine = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = members.join(sizes, "grp").withColumn("parts", parts).withColumn("mine", mine)
-    pair = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return dealt.withColumn("with", pair).select(
+    """Deal members (grp, node, open) into units and name the pairs of units to compare.
+
+    Open members meet everyone in their group, the others only the open ones.
+    """
+    sizes = members.groupBy("grp").agg(F.count_if("open").alias("opened"), F.count_if(~F.col("open")).alias("closed"))
+    first, rest = (F.ceil(F.col(c) / UNIT).cast("int") for c in ("opened", "closed"))
+    dealt = members.join(sizes.where("opened > 0").select("grp", first.alias("first"), rest.alias("rest")), "grp")
+    turn = F.xxhash64("node")
+    mine = F.when(F.col("open"), F.pmod(turn, "first")).otherwise(F.col("first") + F.pmod(turn, F.greatest("rest", F.lit(1))))
+    meets = F.col("first") + F.when(F.col("open"), F.col("rest")).otherwise(0)
+    return dealt.withColumn("mine", mine.cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), meets - 1))).select(
         "grp",
         F.least("mine", "with").alias("one"),
         F.greatest("mine", "with").alias("two"),
@@ -252,6 +258,33 @@ def _units(members: DataFrame) -> DataFrame:
     )
 
 
+def _links(texts: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """Compare members (grp, node, open) within their groups; node, other: ties between linked ones."""
+    units = materialize(_units(members), f"{folder}/units")
+    wanted = units.select("node").distinct()
+    if wanted.count() <= FILTER_IDS:
+        wanted = F.broadcast(wanted)
+    # A document whose set another one stands for has its tokens read there.
+    picked = texts.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
+    sets = picked.mapInArrow(_token_sets, "node long, tokens binary")
+    found = (
+        units.join(sets, "node")
+        .repartition("grp", "one", "two")
+        .sortWithinPartitions("grp", "one", "two", "side")
+        .mapInArrow(_link_units, "node long, other long")
+    )
+    return materialize(found, f"{folder}/links")
+
+
+def _not_yet_tied(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large groups that were not drawn, open where outside the group's largest class."""
+    tied = connected_components(links.join(large, "node", "left_semi"), "node", "other")
+    classes = large.join(tied, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    counts = classes.groupBy("grp", "class").agg(F.count("*").alias("n"))
+    main = counts.groupBy("grp").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
+    return classes.where("NOT open").join(main, "grp").select("grp", "node", (F.col("class") != F.col("main")).alias("open"))
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """Per row of `docs` (doc_id, text): its number of shingles and the smallest doc_id of its class."""
     spark = docs.sparkSession
@@ -271,19 +304,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     )
     candidates = connected_components(ties, "node", "other")
     members = materialize(candidates.select(F.col("component").alias("grp"), "node"), f"{folder}/groups")
-    wanted = members.select("node")
-    if members.count() <= FILTER_IDS:
-        wanted = F.broadcast(wanted)
-    # A document whose set another one stands for has its tokens read there.
-    picked = texts.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-    sets = picked.mapInArrow(_token_sets, "node long, tokens binary")
-    links = (
-        _units(members)
-        .join(sets, "node")
-        .repartition("grp", "one", "two")
-        .sortWithinPartitions("grp", "one", "two", "side")
-        .mapInArrow(_link_units, "node long, other long")
-    )
+    sizes = members.groupBy("grp").agg(F.count("*").alias("size"))
+    # About half a unit of each large group is drawn, and all of a small one.
+    drawn = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("size") * 2 / UNIT)) == 0
+    opened = members.join(sizes, "grp").withColumn("open", (F.col("size") <= UNIT) | drawn)
+    links = _links(texts, opened.select("grp", "node", "open"), f"{folder}/drawn")
+    large = opened.where(F.col("size") > UNIT).select("grp", "node", "open")
+    if not large.isEmpty():
+        links = links.unionByName(_links(texts, _not_yet_tied(large, links), f"{folder}/rest"))
     classes = connected_components(links, "node", "other")
     stands = nodes.select("set_key", "node").join(classes, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("class")

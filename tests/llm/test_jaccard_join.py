@@ -77,3 +77,25 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert {r.component for r in kept.collect()} == {2, 3, 4, 5, 7, 8}
     assert jaccard_join.near_copy_classes(docs.limit(0)).count() == 0
+
+
+def test_a_large_group_of_copies_is_sent_a_few_times_only(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "UNIT", 40)
+    sent = []
+    deal = jaccard_join._units
+
+    def counted(members):
+        units = deal(members)
+        sent.append(units.count())
+        return units
+
+    monkeypatch.setattr(jaccard_join, "_units", counted)
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    docs = [(i, " ".join([*words[:295], f"a{i}", *words[295:]])) for i in range(1500)]
+    # These are close to one another and share much, but too little, with the others.
+    docs += [(i, " ".join([*words[:240], *(f"b{k}" for k in range(60)), f"c{i}"])) for i in range(1500, 1520)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in jaccard_join.near_copy_classes(frame).collect()}
+    assert got == {(i, 0 if i < 1500 else 1500) for i, _ in docs}
+    assert sum(sent) < 5 * len(docs)  # all pairs of units would send each document 38 times
