@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointwatch.operators.conform import accepted, conform_tickets, conform_violations, rejected
-from pointwatch.operators.merge import TICKET_KEY, VIOLATION_KEY, latest_versions
+from pointwatch.operators.merge import TICKET_KEY, VIOLATION_KEY, latest_versions, upsert
 from pointwatch.plans.feeds import (
     INGEST_CAMERA_FEED_SQL,
     INGEST_VIOLATION_FEED_SQL,
@@ -30,12 +30,12 @@ def upsert_batch(
     """Apply one conformed delivery to the stored table under `root`.
 
     Rejected rows go to `{root}/quarantine/batch={batch_name}` (replaced when
-    the same batch is applied again).  Only ids present in the batch are
-    re-decided: stored rows of other ids pass through an anti-join untouched,
-    and the winner per touched id is chosen among its stored and incoming
-    versions.  The result is written as the table's next version, so the
-    version being read is never overwritten.  Applying a batch twice yields
-    the same rows, since a winner does not change when versions repeat.
+    the same batch is applied again).  The batch is reduced to its winners,
+    then one merge picks the winner per id among stored and incoming versions;
+    stored rows of other ids stay as they are.  The result is written as the
+    table's next version, so the version being read is never overwritten.
+    Applying a batch twice yields the same rows, since a winner does not change
+    when versions repeat.
     """
     rejected(conformed_batch).write.mode("overwrite").parquet(
         f"{root}/quarantine/batch={batch_name}"
@@ -44,11 +44,7 @@ def upsert_batch(
     stored = versioned.read_current(spark, f"{root}/table")
     if stored is None:
         return versioned.write_next(spark, f"{root}/table", incoming)
-    ids = incoming.select(key)
-    untouched = stored.join(ids, key, "left_anti")
-    touched = stored.join(ids, key, "left_semi").select(*columns)
-    decided = latest_versions(touched.unionByName(incoming.select(*columns)), key, columns)
-    return versioned.write_next(spark, f"{root}/table", untouched.select(*columns).unionByName(decided))
+    return versioned.write_next(spark, f"{root}/table", upsert(stored, incoming, key, columns))
 
 
 def _upsert_job(spark, data_dir, feed: str, stored: DataFrame, conform, key, columns, batch_seq: int):

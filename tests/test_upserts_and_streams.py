@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from pointwatch.operators.conform import conform_tickets
-from pointwatch.operators.merge import merge_tickets
+from pointwatch.operators.merge import merge_tickets, upsert
 from pointwatch.plans.upserts import upsert_batch
 from pointwatch.rules import PLATE_RULE
 from pointwatch.sinks import versioned
@@ -44,6 +44,35 @@ def test_upsert_matches_full_merge_and_repeats_are_noops(spark):
     assert spark.read.parquet(f"{root}/quarantine/batch=1").count() == 1
 
 
+def test_upsert_reads_and_sends_stored_rows_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="pointwatch-upsert-", dir="/tmp")
+    first = conform_tickets(spark.createDataFrame(FIRST, CAMERA_FEED))
+    second = conform_tickets(spark.createDataFrame(SECOND, CAMERA_FEED))
+    upsert_batch(spark, root, first, "ticket_id", MERGED_TICKET_COLUMNS, "0")
+    written = []
+    monkeypatch.setattr(versioned, "write_next", lambda spark, root, df: written.append(df) or df)
+    upsert_batch(spark, root, second, "ticket_id", MERGED_TICKET_COLUMNS, "1")
+    execution = written[0]._jdf.queryExecution()
+    assert execution.optimizedPlan().toString().count(" parquet") == 1
+    # One exchange reduces the batch to its winners, one brings stored and incoming rows together.
+    assert execution.executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_upsert_picks_the_winner_of_stored_and_incoming(spark):
+    later = T0 + dt.timedelta(days=3)
+    stored = [
+        _ticket("A", 2, "2025-09-01", later), _ticket("B", 1, "2025-09-01", T0), _ticket("C", 1, "2025-09-01", T0, mph=None),
+        _ticket("D", 1, "2025-09-01", later), _ticket("E", 0, "2025-09-01", T0),
+    ]
+    incoming = [
+        _ticket("A", 1, "2025-09-02", later), _ticket("B", 2, "2025-09-02", T0), _ticket("C", 1, "2025-09-01", T0, mph=9),
+        _ticket("D", 1, "2025-09-02", T0), _ticket("F", 1, "2025-09-02", T0),
+    ]
+    old, new = (conform_tickets(spark.createDataFrame(rows, CAMERA_FEED)).drop("reject_reason") for rows in (stored, incoming))
+    got = {r.ticket_id: (r.batch_seq, r.issue_date.day, r.mph_over) for r in upsert(old, new, "ticket_id", MERGED_TICKET_COLUMNS).collect()}
+    assert got == {"A": (2, 1, 12), "B": (2, 2, 12), "C": (1, 1, 9), "D": (1, 1, 12), "E": (0, 1, 12), "F": (1, 2, 12)}
+
+
 def test_stream_restart_counts_once(spark):
     root = tempfile.mkdtemp(prefix="pointwatch-stream-", dir="/tmp")
     landing = f"{root}/landing"
