limiter_impact: look up each vehicle and day with tickets once

Symptom: limiter_impact shuffled 504 MB for 0.08 GB of input; 220 MB of that came from finding the tickets that a list entry covers.
Evidence: The ticket days were sent to their vehicle's entries and to its owners, once more by owner and by operator, and the plan did the first part twice.
Fix: List entries are brought to the vehicles instead, as spans of days joined per licence and vehicle, and each ticket day is compared with those once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 1096 s, shuffle 5.15 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.24 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5223 -> 4345 s, shuffle 30.98 -> 21.30 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 7.43 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 755 -> 705 MB; with hot keys, at 1 GB of input CPU 1162 -> 1098 s, shuffle 4.72 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.21 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -47,6 +47,22 @@ def periods(entries: DataFrame, keys: list[str], start: str, values: list[str])
     )
 
 
+def joined_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """keys, valid_from, valid_to: the days that any of a subject's `spans` covers, without overlaps.
+
+    Spans that overlap or follow each other without a gap become one.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("valid_from", "valid_to")
+    reached = F.max("valid_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    last = F.max("valid_to").over(Window.partitionBy(*keys))
+    first_days = spans.withColumn("_reached", reached).withColumn("_last", last).filter(
+        F.col("_reached").isNull() | (F.col("valid_from") > F.date_add("_reached", 1))
+    )
+    # What was reached before the next joined span begins is where this one ends.
+    until = F.coalesce(F.lead("_reached").over(in_order), F.col("_last"))
+    return first_days.select(*keys, "valid_from", until.alias("valid_to"))
+
+
 def with_period(
     events: DataFrame, found: DataFrame, keys: list[str], date_col: str, values: list[str]
 ) -> DataFrame:

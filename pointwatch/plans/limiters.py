@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointwatch.functions.dates import month_start
-from pointwatch.operators.periods import with_period
+from pointwatch.operators.periods import joined_spans, with_period
 from pointwatch.plans.feeds import MERGED_TICKETS_SQL, SCORED_VIOLATIONS_SQL, merged_tickets, scored_violations
 from pointwatch.plans.history import (
     DRIVER_CROSSINGS_SQL,
@@ -78,28 +78,37 @@ def preventable_violations(scored: DataFrame, entries: DataFrame) -> DataFrame:
     return _monthly(found, "driver", "violation_date", F.col("has_period"))
 
 
+def vehicle_limiter_days(plate_x: DataFrame, entries: DataFrame, held: DataFrame) -> DataFrame:
+    """plate_state, plate, valid_from, valid_to: the days on which an entry covers a vehicle.
+
+    The entry is its own, or that of its owner or operator while they held it.  A licence's
+    entries are joined into few long spans first, so an owner of many vehicles with many
+    entries adds a few rows per vehicle.
+    """
+    listed = joined_spans(limiter_periods(entries, ["license_id"], "entered_on"), ["license_id"]).select(
+        "license_id", F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
+    )
+    holders = held.select(
+        *VEHICLE, "valid_from", "valid_to", F.explode(F.array_distinct(F.array(*PEOPLE))).alias("license_id")
+    )
+    # least() passes over the null end of an open period.
+    by_person = holders.join(listed, "license_id").select(
+        *VEHICLE, F.greatest("valid_from", "_from").alias("valid_from"), F.least("valid_to", "_to").alias("valid_to")
+    ).filter("valid_from <= valid_to")
+    own = limiter_periods(plate_x, VEHICLE, "crossing_date").select(*by_person.columns)
+    return joined_spans(own.unionByName(by_person), VEHICLE)
+
+
 def preventable_tickets(tickets: DataFrame, plate_x: DataFrame, entries: DataFrame, held: DataFrame) -> DataFrame:
     """Tickets per month, and how many an entry of the vehicle, its owner or its operator covers.
 
-    A plate whose state was not read names no vehicle, so none of its tickets counts as
-    preventable.
+    The entries are brought to the vehicles, which are far fewer than the tickets, so each
+    vehicle and day with a ticket is looked up once.  A plate whose state was not read names
+    no vehicle, so none of its tickets counts as preventable.
     """
     days = tickets.groupBy(*VEHICLE, "issue_date").agg(F.count(F.lit(1)).alias("records"))
-    own = limiter_periods(plate_x, VEHICLE, "crossing_date")
-    days = with_period(days, own, VEHICLE, "issue_date", []).withColumnRenamed("has_period", "_by_plate")
-    days = with_period(days, held, VEHICLE, "issue_date", PEOPLE).drop("has_period")
-    person_days = days.select(
-        F.explode(F.array(*PEOPLE)).alias("license_id"), F.col("issue_date").alias("day")
-    ).dropna().distinct()
-    covers = limiter_periods(entries, ["license_id"], "entered_on")
-    covered = with_period(person_days, covers, ["license_id"], "day", []).filter("has_period")
-    for person in PEOPLE:
-        side = covered.select(
-            F.col("license_id").alias(person), F.col("day").alias("issue_date"), F.lit(True).alias(f"_by_{person}")
-        )
-        days = days.join(side, [person, "issue_date"], "left")
-    by_anyone = F.coalesce(*[F.col(f"_by_{person}") for person in PEOPLE], F.col("_by_plate"))
-    return _monthly(days, "plate", "issue_date", by_anyone & (F.col("plate_state") != STATE_NOT_READ))
+    found = with_period(days, vehicle_limiter_days(plate_x, entries, held), VEHICLE, "issue_date", [])
+    return _monthly(found, "plate", "issue_date", F.col("has_period") & (F.col("plate_state") != STATE_NOT_READ))
 
 
 def _records_and_entries(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, ...]:

@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pointwatch.operators.periods import joined_spans
 from pointwatch.plans import limiters, replay, sharing
 from pointwatch.rules import DRIVER_RULE, PLATE_RULE
 from tests.support import sf_dir
+from tests.test_plans import plan_text
 
 
 def day(text: str) -> dt.date:
@@ -64,6 +66,41 @@ def test_tickets_are_covered_by_vehicle_owner_or_operator(spark):
     assert {(r.month, r.records, r.preventable) for r in got} == {(day("2024-05-01"), 6, 4), (day("2025-01-01"), 1, 0)}
 
 
+def test_spans_are_joined_where_they_touch(spark):
+    spans = [
+        ("A", "2024-01-01", "2024-12-31"), ("A", "2024-02-01", "2024-03-01"), ("A", "2024-02-01", "2024-03-01"),
+        ("A", "2024-12-01", "2025-01-31"), ("A", "2025-02-01", "2025-02-02"), ("A", "2025-02-04", "2025-02-04"),
+        ("B", "2024-06-01", "2024-06-02"),
+    ]
+    frame = spark.createDataFrame([(k, day(a), day(b)) for k, a, b in spans], "k string, valid_from date, valid_to date")
+    assert sorted(tuple(r) for r in joined_spans(frame, ["k"]).collect()) == [
+        ("A", day("2024-01-01"), day("2025-02-02")), ("A", day("2025-02-04"), day("2025-02-04")),
+        ("B", day("2024-06-01"), day("2024-06-02")),
+    ]
+
+
+def test_limiter_days_end_with_the_holder(spark):
+    listed = entries(spark, ("P1", "2023-12-31"), ("P1", "2024-06-30"), ("P1", "2024-06-30"), (None, "2024-01-01"))
+    crossed = spark.createDataFrame([("NY", "BBB2", day("2024-01-31"))], "plate_state string, plate string, crossing_date date")
+    got = limiters.vehicle_limiter_days(crossed, listed, spark.createDataFrame(HELD, PERIODS)).collect()
+    # P1 operates AAA1 up to the end of 2024 and owns BBB2, which has an entry of its own, up to February 2025.
+    assert {tuple(r) for r in got} == {
+        ("NY", "AAA1", day("2024-01-01"), day("2024-12-31")), ("NY", "BBB2", day("2024-01-01"), day("2025-02-28")),
+    }
+
+
+def test_tickets_are_read_once_to_find_the_preventable_ones(spark, tmp_path):
+    rows = [("NY", "AAA1", day("2024-05-01")), ("NY", "AAA1", day("2024-05-01"))]
+    spark.createDataFrame(rows, TICKETS).write.parquet(f"{tmp_path}/tickets")
+    crossed = spark.createDataFrame([], "plate_state string, plate string, crossing_date date")
+    found = limiters.preventable_tickets(
+        spark.read.parquet(f"{tmp_path}/tickets"), crossed, entries(spark, ("P1", "2024-04-01")),
+        spark.createDataFrame(HELD, PERIODS),
+    )
+    assert plan_text(found).count("Location: InMemoryFileIndex") == 1
+    assert [tuple(r) for r in found.collect()] == [("plate", day("2024-05-01"), 2, 2)]
+
+
 def test_transfers_by_hand(spark):
     held = spark.createDataFrame(HELD, PERIODS)
     dates = ["2023-02-27", "2023-02-28", "2024-02-28", "2024-02-29", "2025-02-27", "2025-02-28"]
