@@ -91,12 +91,13 @@ def _apply(spark: SparkSession, root: str, changed: DataFrame, epoch: int, spec:
     if done and epoch <= done[-1]:
         return
     out = epoch_dir(f"{root}/merged", epoch)
-    # The stateful step runs once; what follows reads its written result.
-    changed = materialize(changed, f"{out}/changed")
+    # The stateful step runs once and its winners go straight to the new table; stored rows
+    # that none of them replaces are added there.
+    table = materialize(changed, f"{out}/table")
     stored = _published(spark, root, "table")
     if stored is not None:
-        changed = stored.join(changed.select(spec.key), spec.key, "left_anti").select(*changed.columns).unionByName(changed)
-    table = materialize(changed, f"{out}/table")
+        kept = stored.select(*changed.columns).join(table.select(spec.key), spec.key, "left_anti")
+        table = materialize(kept, f"{out}/table", mode="append")
     if spec.rule is not None:
         before = _published(spark, root, "totals")
         totals = materialize(trailing_totals(table, spec.rule, spec.as_of), f"{out}/totals")

@@ -90,6 +90,26 @@ def test_stream_restart_counts_once(spark):
     assert merged["CT1"] == "XYZ9" and "CT9" in merged and len(merged) == 6
 
 
+def test_a_micro_batch_writes_each_row_once(spark):
+    """New, corrected, repeated and late versions over three arrivals.  Tickets are made up."""
+    root = tempfile.mkdtemp(prefix="pointwatch-once-", dir="/tmp")
+    landing = f"{root}/landing"
+    spec = sm.StreamSpec(conform=conform_tickets, key="ticket_id", columns=MERGED_TICKET_COLUMNS)
+    arrivals = [
+        [_ticket("A", 1, "2025-09-01", T0), _ticket("B", 1, "2025-09-01", T0), _ticket("C", 1, "2025-09-01", T0, mph=None)],
+        [_ticket("B", 2, "2025-09-02", T0), _ticket("B", 2, "2025-09-02", T0), _ticket("D", 2, "2025-09-02", T0)],
+        [_ticket("A", 0, "2025-09-03", T0), _ticket(None, 3, "2025-09-03", T0)],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, CAMERA_FEED).write.mode("append").parquet(landing)
+        sm.run_stateful_merge(spark, landing, root, CAMERA_FEED, spec)
+        newest = sm.epoch_dir(f"{root}/merged", sm.committed_epochs(spark, f"{root}/merged")[-1])
+        table = sm.merged_table(spark, root, spec, CAMERA_FEED)
+        assert spark.read.option("recursiveFileLookup", True).parquet(newest).count() == table.count()
+    got = {(r.ticket_id, r.issue_date.day, r.mph_over) for r in table.collect()}
+    assert got == {("A", 1, 12), ("B", 2, 12), ("C", 1, None), ("D", 2, 12)}
+
+
 def test_alerts_come_with_the_batch_that_causes_them(spark):
     """Sixteen tickets over two arrivals; a repeated micro-batch changes nothing.  Tickets are made up."""
     root = tempfile.mkdtemp(prefix="pointwatch-alerts-", dir="/tmp")
