@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointwatch.functions.dates import as_date, leaves_window_on
+from pointwatch.functions.dates import as_date, leaves_window_on, window_start
 from pointwatch.operators.trailing import weight
 from pointwatch.rules import Rule
 
@@ -65,6 +65,20 @@ def change_points(records: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def records_behind(
+    records: DataFrame, rule: Rule, first: str | dt.date, last: str | dt.date
+) -> DataFrame:
+    """The records that count on some day from the day before `first` to `last`.
+
+    They are all it takes to find the crossings and exits in that time: each compares a
+    day's total with that of the day before.
+    """
+    day = F.col(rule.date_col)
+    return records.filter(
+        (day > window_start(F.date_sub(as_date(first), 1), rule.months)) & (day <= as_date(last))
+    )
+
+
 def rolling_totals(records: DataFrame, rule: Rule) -> DataFrame:
     """keys..., day, day_weight, day_records, total: the trailing total on each offence day."""
     return change_points(records, rule).filter(F.col("day_records") > 0).select(

@@ -9,10 +9,11 @@ from pointwatch.functions.dates import previous_month_end
 from pointwatch.operators.conform import accepted, rejected
 from pointwatch.operators.merge import merge_tickets, merge_violations
 from pointwatch.operators.points import with_points
+from pointwatch.operators.timeline import records_behind
 from pointwatch.operators.trailing import flagged
 from pointwatch.plans.drivers import build_drivers_table, driver_totals
 from pointwatch.plans.feeds import conformed_tickets, conformed_violations, merged_tickets, scored_violations
-from pointwatch.plans.history import driver_crossing_dates, plate_crossing_dates, triggered_counts
+from pointwatch.plans.history import driver_crossing_dates, month_bounds, plate_crossing_dates, triggered_counts
 from pointwatch.plans.plates import build_vehicles_table, plate_totals
 from pointwatch.plans.reports import (
     build_alerts,
@@ -101,7 +102,12 @@ def monthly_monitoring_run(
         extract_offenders(scored, tickets, drivers_tbl, vehicles_tbl, as_of), f"{root}/offender_extract"
     )
 
-    triggered = triggered_counts(driver_crossing_dates(scored), plate_crossing_dates(tickets), month)
+    first, last = month_bounds(month)
+    triggered = triggered_counts(
+        driver_crossing_dates(records_behind(scored, DRIVER_RULE, first, last)),
+        plate_crossing_dates(records_behind(tickets, PLATE_RULE, first, last)),
+        month,
+    )
 
     def tally(tbl: DataFrame, kind: str, total: str, rule) -> DataFrame:
         return tbl.agg(

@@ -100,3 +100,28 @@ def test_exits_against_every_day(spark):
     df = spark.createDataFrame(records, "license_id string, violation_date date, points int")
     got = {(r.license_id, r.exit_date, r.total) for r in timeline.exits(df, DRIVER_RULE).collect()}
     assert got == want
+
+
+def test_a_month_needs_only_the_records_behind_it(spark):
+    """Crossings and exits of a month are the same from all records and from those behind it."""
+    rng = random.Random(11)
+    records = [
+        (f"L{rng.randint(1, 25)}", dt.date(1998, 1, 1) + dt.timedelta(days=rng.randint(0, 1800)), rng.choice([0, 2, 5, 11]))
+        for _ in range(500)
+    ]
+    # Records on either side of the edges, where a leap day and month ends meet.
+    edges = [dt.date(1998, 2, 27), dt.date(1998, 2, 28), dt.date(1998, 3, 1), dt.date(2000, 2, 29), dt.date(2000, 3, 31), dt.date(2000, 4, 1)]
+    records += [(f"E{i}{j}", day, 6) for i, a in enumerate(edges) for j, b in enumerate(edges) for day in (a, b)]
+    df = spark.createDataFrame(records, "license_id string, violation_date date, points int")
+    seen = []
+    for first, last in [("2000-02-01", "2000-02-29"), ("2000-03-01", "2000-03-31"), ("2001-06-01", "2001-06-30")]:
+        behind = timeline.records_behind(df, DRIVER_RULE, first, last)
+        assert behind.count() < len(records)
+        for found, date in [(timeline.crossings, "crossing_date"), (timeline.exits, "exit_date")]:
+            rows = [
+                sorted(tuple(r) for r in found(source, DRIVER_RULE).filter(f"{date} BETWEEN DATE '{first}' AND DATE '{last}'").collect())
+                for source in (df, behind)
+            ]
+            assert rows[0] == rows[1]
+            seen += rows[0]
+    assert seen
