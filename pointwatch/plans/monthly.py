@@ -76,8 +76,9 @@ def monthly_monitoring_run(
     near_d.write.mode("overwrite").parquet(f"{root}/driver_warnings")
     near_p.write.mode("overwrite").parquet(f"{root}/plate_warnings")
 
-    flagged_d = drivers_tbl.filter("is_flagged").select("license_id", "points")
-    flagged_p = vehicles_tbl.filter("is_flagged").select("plate_state", "plate", "tickets")
+    # The flagged few are written on their own, as three outputs below start from them.
+    flagged_d = materialize(drivers_tbl.filter("is_flagged"), f"{root}/flagged_drivers")
+    flagged_p = materialize(vehicles_tbl.filter("is_flagged"), f"{root}/flagged_plates")
     prev_d = flagged(
         driver_totals(scored_violations(spark, data_dir, previous_max_batch), previous_as_of),
         DRIVER_RULE,
@@ -88,8 +89,13 @@ def monthly_monitoring_run(
         PLATE_RULE,
         "tickets",
     ).select("plate_state", "plate")
-    new_d = materialize(flagged_d.join(prev_d, "license_id", "left_anti"), f"{root}/new_drivers")
-    new_p = materialize(flagged_p.join(prev_p, ["plate_state", "plate"], "left_anti"), f"{root}/new_plates")
+    new_d = materialize(
+        flagged_d.select("license_id", "points").join(prev_d, "license_id", "left_anti"), f"{root}/new_drivers"
+    )
+    new_p = materialize(
+        flagged_p.select("plate_state", "plate", "tickets").join(prev_p, ["plate_state", "plate"], "left_anti"),
+        f"{root}/new_plates",
+    )
     write_outbox(
         build_alerts(new_d, new_p, driver_reg, vehicle_reg, as_of), f"{work_root(spark)}/alert_outbox", as_of
     )
@@ -99,7 +105,7 @@ def monthly_monitoring_run(
     )
     summarize_counties(drivers_tbl, vehicles_tbl).write.mode("overwrite").parquet(f"{root}/county_summary")
     write_extract(
-        extract_offenders(scored, tickets, drivers_tbl, vehicles_tbl, as_of), f"{root}/offender_extract"
+        extract_offenders(scored, tickets, flagged_d, flagged_p, as_of), f"{root}/offender_extract"
     )
 
     first, last = month_bounds(month)

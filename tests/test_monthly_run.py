@@ -27,3 +27,12 @@ def test_rerun_replaces_outputs_and_alerts_once(spark):
     assert extract.filter(F.col("kind") == "driver").select("license_id").distinct().count() == counts[
         ("driver", "flagged")
     ]
+    for name, table, keys, total in [
+        ("flagged_drivers", "drivers_table", ["license_id"], "points"),
+        ("flagged_plates", "vehicles_table", ["plate_state", "plate"], "tickets"),
+    ]:
+        listed = spark.read.parquet(f"{root}/{name}").select(*keys, total)
+        assert listed.count() > 0
+        assert sorted(listed.collect()) == sorted(
+            spark.read.parquet(f"{root}/{table}").filter("is_flagged").select(*keys, total).collect()
+        )
